@@ -72,12 +72,13 @@ def adjacency_edges(lines: DataFrame, column: str = "value") -> DataFrame:
 
 
 # Valid lines and their edges, shared by the graph reference queries.
-VALID_LINES_CTE = """
-WITH toks AS (SELECT regexp_extract_all(value, '[^ \\t]+') AS t FROM graph_lines),
+VALID_LINES = """
+toks AS (SELECT regexp_extract_all(value, '[^ \\t]+') AS t FROM graph_lines),
 lines AS (SELECT t[1]::BIGINT AS head, list_transform(t[2:], lambda x: x::BIGINT) AS nbrs FROM toks
           WHERE len(t) > 0 AND len(list_filter(t, lambda x: NOT regexp_full_match(x, '-?[0-9]+'))) = 0),
 edges AS (SELECT head AS src, unnest(nbrs) AS dst FROM lines)
 """
+VALID_LINES_CTE = "WITH " + VALID_LINES
 
 ADJACENCY_EDGES_SQL = VALID_LINES_CTE + "SELECT src, dst FROM edges"
 
@@ -307,6 +308,29 @@ def bfs_level_sizes(distances: DataFrame) -> DataFrame:
     return distances.groupBy("distance").agg(F.count(F.lit(1)).alias("num_nodes"))
 
 
+# Breadth-first search from node 1 within 10 hops, as a recursive query.
+BFS_CTE = "WITH RECURSIVE " + VALID_LINES + """,
+bfs(node_id, distance) AS (
+  SELECT 1::BIGINT, 0
+  UNION
+  SELECT e.dst, b.distance + 1
+  FROM bfs b JOIN (SELECT DISTINCT src, dst FROM edges) e ON e.src = b.node_id
+  WHERE b.distance < 10),
+dist AS (SELECT node_id, min(distance)::INTEGER AS distance FROM bfs GROUP BY node_id)
+"""
+
+BFS_DISTANCES_SQL = BFS_CTE + "SELECT node_id, distance FROM dist"
+
+BFS_LEVEL_SIZES_SQL = BFS_CTE + "SELECT distance, count(*) AS num_nodes FROM dist GROUP BY distance"
+
+DEGREES_OF_SEPARATION_SQL = BFS_CTE + """
+SELECT 1::BIGINT AS source, 150::BIGINT AS target, d.distance AS degrees,
+       (SELECT count(*) FROM edges e JOIN dist p ON e.src = p.node_id
+        WHERE e.dst = 150 AND p.distance = d.distance - 1) AS directions
+FROM dist d WHERE d.node_id = 150 AND d.distance >= 1
+"""
+
+
 def separation(lines: DataFrame, source: int, target: int, max_depth: int = 10) -> DataFrame:
     """Degrees of separation from ``source`` to ``target`` and how many edge entries reach it.
 
@@ -338,6 +362,17 @@ def separation(lines: DataFrame, source: int, target: int, max_depth: int = 10)
     return spark.createDataFrame([found] if found else [], schema)
 
 
+CONNECTED_COMPONENTS_SQL = "WITH RECURSIVE " + VALID_LINES + """,
+nodes AS (SELECT head AS node_id FROM lines UNION SELECT dst FROM edges),
+links AS (SELECT src AS a, dst AS b FROM edges UNION SELECT dst, src FROM edges),
+cc(node_id, comp) AS (
+  SELECT node_id, node_id FROM nodes
+  UNION
+  SELECT l.b, c.comp FROM cc c JOIN links l ON l.a = c.node_id)
+SELECT node_id, min(comp) AS component FROM cc GROUP BY node_id
+"""
+
+
 def connected_components(lines: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(node_id, component)``: component is the smallest node id of its undirected component.
 

@@ -30,6 +30,9 @@ def item_counts(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("num_ratings"))
 
 
+ITEM_COUNTS_SQL = "SELECT item_id, count(*) AS num_ratings FROM ratings GROUP BY item_id"
+
+
 def popular_items(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """Rating rows per rated item with its catalog title, most-rated first.
 
