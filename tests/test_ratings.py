@@ -139,3 +139,37 @@ def test_similar_items_all_ranks(spark, folder):
         ordered = group.sort_values("rank")
         keys = list(zip(-ordered.score, ordered.other_id))
         assert keys == sorted(keys)
+
+
+def test_approx_distinct_raters_within_bounds(spark, folder):
+    got = {r.item_id: r.approx_users for r in R.approx_distinct_raters(_load(spark, folder, "ratings")).collect()}
+    exact = duckdb_frame("SELECT item_id, count(DISTINCT user_id) AS n FROM ratings GROUP BY item_id", folder)
+    assert set(got) == set(exact.item_id)
+    for item_id, n in zip(exact.item_id, exact.n):
+        assert abs(got[item_id] - n) <= (2 if n < 40 else 0.05 * n), (item_id, n, got[item_id])
+
+
+def test_approx_rating_median_rank_within_one_percent(spark, folder):
+    got = {r.item_id: r.median_rating for r in R.approx_rating_median(_load(spark, folder, "ratings")).collect()}
+    values = duckdb_frame("SELECT item_id, list(rating ORDER BY rating) AS v FROM ratings "
+                          "WHERE rating IS NOT NULL GROUP BY item_id", folder)
+    assert set(got) == set(values.item_id)
+    for item_id, v in zip(values.item_id, values.v):
+        v = list(v)
+        n = len(v)
+        target = math.ceil(n / 2)
+        slack = max(1, math.floor(0.01 * n))
+        ranks = [i + 1 for i, x in enumerate(v) if x == got[item_id]]
+        assert any(abs(r - target) <= slack for r in ranks), (item_id, n, got[item_id])
+
+
+def test_rating_model_beats_global_mean(spark, data_root):
+    from tessera.operators import factors
+    ratings = _load(spark, str(data_root / "sf0.1"), "ratings")
+    predictions = factors.rating_predictions(ratings).cache()
+    assert predictions.count() > 1000
+    model_rmse = factors.rmse(predictions)
+    train = factors.training_ratings(ratings).filter(~F.col("held_out"))
+    mean = train.agg(F.avg("rating")).first()[0]
+    baseline = factors.rmse(predictions.withColumn("prediction", F.lit(mean)))
+    assert model_rmse < baseline, (model_rmse, baseline)
