@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import greatest_name_per_id
-from tessera.workspace import checkpoint_root
+from tessera.workspace import checkpoint_root, persist_partitioned
 
 TOKEN_PATTERN = r"[^ \t]+"
 INTEGER_PATTERN = r"^-?[0-9]+$"
@@ -251,8 +251,13 @@ FROM w
 
 
 def _distinct_edges(lines: DataFrame) -> DataFrame:
-    """Distinct directed edges, persisted for repeated use inside a search."""
-    return adjacency_edges(lines).distinct()
+    """Distinct directed edges, hash-partitioned by ``src`` for the frontier joins of a search.
+
+    One shuffle by ``src`` serves both the de-duplication (inside each
+    partition) and every later join on ``src``: persisted this way, only the
+    frontier moves in each round, never the edge set.
+    """
+    return adjacency_edges(lines).repartition("src").distinct()
 
 
 def _bfs_levels(edges: DataFrame, source: int, max_depth: int) -> Iterator[tuple[int, DataFrame, DataFrame]]:
@@ -293,7 +298,7 @@ def bfs_distances(lines: DataFrame, source: int, max_depth: int = 10) -> DataFra
     The source has distance 0 whether or not it heads a line; repeated edges do
     not change distances.
     """
-    edges = _distinct_edges(lines).persist()
+    edges = persist_partitioned(_distinct_edges(lines))
     visited = None
     for _, _, visited in _bfs_levels(edges, source, max_depth):
         pass
@@ -344,10 +349,9 @@ def separation(lines: DataFrame, source: int, target: int, max_depth: int = 10)
     schema = "source bigint, target bigint, degrees int, directions bigint"
     if source == target:
         return spark.createDataFrame([(source, target, 0, 0)], schema)
-    all_edges = adjacency_edges(lines).persist()
-    into_target = all_edges.filter(F.col("dst") == target).groupBy("src").agg(
+    into_target = adjacency_edges(lines).filter(F.col("dst") == target).groupBy("src").agg(
         F.count(F.lit(1)).alias("entries")).persist()
-    edges = all_edges.distinct().persist()
+    edges = persist_partitioned(_distinct_edges(lines))
     found = None
     try:
         for depth, frontier, _ in _bfs_levels(edges, source, max_depth - 1):
@@ -357,7 +361,7 @@ def separation(lines: DataFrame, source: int, target: int, max_depth: int = 10)
                 found = (source, target, depth + 1, int(hits["directions"]))
                 break
     finally:
-        for df in (into_target, edges, all_edges):
+        for df in (into_target, edges):
             df.unpersist()
     return spark.createDataFrame([found] if found else [], schema)
 
@@ -408,13 +412,11 @@ def connected_components(lines: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     for _ in range(max_rounds):
         edges = small_star(large_star(edges)).checkpoint(eager=True)
-        parents = edges.groupBy("v").agg(F.countDistinct("u").alias("n"))
-        not_star = (
-            parents.filter(F.col("n") > 1).select("v").limit(1).count() > 0
-            or edges.join(edges.select(F.col("v").alias("u")).distinct(), "u", "left_semi")
-            .limit(1).count() > 0
-        )
-        if not not_star:
+        # Not yet a star forest if a node has two parents or a parent has a parent.
+        two_parents = (edges.groupBy("v").agg(F.countDistinct("u").alias("n"))
+                       .filter(F.col("n") > 1).select("v"))
+        chained = edges.join(edges.select(F.col("v").alias("u")).distinct(), "u", "left_semi").select("v")
+        if two_parents.unionByName(chained).isEmpty():
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -9,11 +9,11 @@ gets a fresh folder of its own, the way a test or a laptop run would.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -47,13 +47,29 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/tessera-output/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind a ``file:`` URI or plain path, else None."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
+_KEEP_CACHED_PARTITIONING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
+
+def persist_partitioned(df: DataFrame) -> DataFrame:
+    """Persist ``df`` and materialise it, keeping the hash partitioning of its plan.
+
+    By default adaptive execution may re-plan a cached query and hide its
+    output partitioning, so every later join against the cached data shuffles
+    it again.  While the cache is built, the session's
+    ``spark.sql.optimizer.canChangeCachedPlanOutputPartitioning`` is turned off
+    (and restored afterwards), so a DataFrame repartitioned by a join key is
+    joined on that key without moving it again: in an iterative search only the
+    small side is shuffled in each round.
+    """
+    spark = df.sparkSession
+    previous = spark.conf.get(_KEEP_CACHED_PARTITIONING, None)
+    spark.conf.set(_KEEP_CACHED_PARTITIONING, "false")
+    try:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        df.count()
+    finally:
+        if previous is None:
+            spark.conf.unset(_KEEP_CACHED_PARTITIONING)
+        else:
+            spark.conf.set(_KEEP_CACHED_PARTITIONING, previous)
+    return df
