@@ -66,8 +66,10 @@ def run_popular_items(spark: SparkSession, config: str | Mapping[str, Any]) -> D
 
 
 def popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configured job on the tables of ``data_dir``, with adaptive execution on."""
     config = {"data_paths": {"ratings": table_path(data_dir, "ratings"),
-                             "titles": table_path(data_dir, "titles")}}
+                             "titles": table_path(data_dir, "titles")},
+              "spark_config": {"spark.sql.adaptive.enabled": "true"}}
     return run_popular_items(spark, config)
 
 
