@@ -30,16 +30,25 @@ INTEGER_PATTERN = r"^-?[0-9]+$"
 
 
 def tokenize(lines: DataFrame, column: str = "value") -> DataFrame:
-    """Lines with their ``tokens`` and ``bad_token``, the first non-integer token or NULL."""
-    tokens = F.regexp_extract_all(F.col(column), F.lit(TOKEN_PATTERN), 0)
-    ids = F.transform(F.col("tokens"), lambda t: F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint")))
-    return (
-        lines.select(F.col(column).alias("value"), tokens.alias("tokens"))
-        .withColumn("ids", ids)
-        .withColumn(
-            "bad_token",
-            F.get(F.filter(F.arrays_zip("tokens", "ids"), lambda z: z["ids"].isNull()), 0)["tokens"],
-        )
+    """Lines with their ``tokens``, integer ``ids`` and ``bad_token``, the first non-integer token.
+
+    The tokens come out of a generator (one row per line), which filters on
+    them cannot be pushed beneath, so each line's regular expression runs once
+    however many conditions later test the tokens.  ``ids`` holds NULL for a
+    token that is not an integer id (or does not fit in 64 bits); such a token
+    is also the line's ``bad_token``.
+    """
+    extracted = lines.select(
+        F.col(column).alias("value"),
+        F.inline(F.array(F.struct(
+            F.regexp_extract_all(F.col(column), F.lit(TOKEN_PATTERN), 0).alias("tokens")))),
+    )
+    ids = F.transform("tokens", lambda t: F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint")))
+    with_ids = extracted.select("value", "tokens", ids.alias("ids"))
+    bad = F.get(F.filter(F.arrays_zip("tokens", "ids"), lambda z: z["ids"].isNull()), 0)["tokens"]
+    return with_ids.select(
+        "value", "tokens", "ids",
+        F.inline(F.array(F.struct(bad.alias("bad_token")))),
     )
 
 
