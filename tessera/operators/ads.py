@@ -269,87 +269,3 @@ SELECT campaign, site, date_trunc('hour', report_hour AT TIME ZONE 'UTC') AS hou
        sum(actualized_spend) AS spend
 FROM video_metrics GROUP BY ALL
 """
-
-
-def _partner_filter() -> F.Column:
-    return (F.col("video_completes") > 0) & (F.col("impressions") > 0)
-
-
-def _campaign_filter() -> F.Column:
-    return (F.col("clicks") > 0) & (F.col("impressions") > 0) & (F.col("actualized_spend") > 0)
-
-
-def _completion_filter() -> F.Column:
-    return F.col("video_views") > 0
-
-
-def _channel_filter() -> F.Column:
-    return F.col("impressions") > 0
-
-
-def report_summary(df: DataFrame) -> DataFrame:
-    """One pass over the report lines feeding all four batch reports.
-
-    Groups by (campaign, site, device, channel) and keeps, for each report's
-    row filter, the count of passing lines and the sums that report needs over
-    them.  Every report then aggregates this summary, which is far smaller than
-    the lines, instead of scanning the lines again.
-    """
-    def cond_sum(flt: F.Column, col: str, alias: str) -> F.Column:
-        return F.sum(F.when(flt, F.col(col).cast("double") if col == "actualized_spend" else F.col(col))
-                     ).alias(alias)
-
-    p, c, v, e = _partner_filter(), _campaign_filter(), _completion_filter(), _channel_filter()
-    return df.groupBy("campaign", "site", "device", "channel").agg(
-        F.count_if(p).alias("p_lines"), cond_sum(p, "video_views", "p_views"),
-        cond_sum(p, "video_completes", "p_completes"), cond_sum(p, "impressions", "p_impressions"),
-        F.count_if(c).alias("c_lines"), cond_sum(c, "impressions", "c_impressions"),
-        cond_sum(c, "clicks", "c_clicks"), cond_sum(c, "actualized_spend", "c_spend"),
-        F.count_if(v).alias("v_lines"), cond_sum(v, "video_completes", "v_completes"),
-        cond_sum(v, "video_views", "v_views"),
-        F.count_if(e).alias("e_lines"), cond_sum(e, "engagements", "e_engagements"),
-        cond_sum(e, "impressions", "e_impressions"),
-    )
-
-
-def reports_from_summary(summary: DataFrame, k: int = 5) -> dict[str, DataFrame]:
-    """The partner, campaign, completion and channel reports from :func:`report_summary`.
-
-    Each equals the report computed from the lines directly: a group exists
-    when at least one line passed its filter, and sums stay NULL when every
-    passing value was NULL.
-    """
-    s = summary
-    partners = (
-        s.filter(F.col("p_lines") > 0).groupBy("site")
-        .agg(F.sum("p_views").alias("_v"), F.sum("p_completes").alias("_c"), F.sum("p_impressions").alias("_i"))
-        .select("site", safe_ratio(F.col("_v"), F.col("_c")).alias("vcr"),
-                safe_ratio(F.col("_v"), F.col("_i")).alias("vtr"))
-        .orderBy(F.desc_nulls_last("vcr"), F.desc_nulls_last("vtr"), F.asc("site")).limit(k)
-    )
-    campaigns = (
-        s.filter(F.col("c_lines") > 0).groupBy("campaign", "site", "device")
-        .agg(F.sum("c_impressions").alias("total_impressions"), F.sum("c_clicks").alias("total_clicks"),
-             F.sum("c_spend").alias("total_spend"))
-        .select("campaign", "site", "device",
-                (safe_ratio(F.col("total_clicks"), F.col("total_impressions")) * 100).alias("ctr_pct"),
-                safe_ratio(F.col("total_spend"), F.col("total_clicks")).alias("cpc"),
-                "total_impressions", "total_clicks", "total_spend")
-        .orderBy(F.desc("ctr_pct"), F.asc("cpc"), "campaign", "site", "device")
-    )
-    completion = (
-        s.filter(F.col("v_lines") > 0).groupBy("campaign", "site")
-        .agg(F.sum("v_completes").alias("total_video_completed"),
-             F.sum("v_views").alias("total_video_views"))
-        .withColumn("completion_percent",
-                    safe_ratio(F.col("total_video_completed"), F.col("total_video_views")) * 100)
-        .withColumn("not_completed_percent", F.lit(100.0) - F.col("completion_percent"))
-        .orderBy(F.desc_nulls_last("not_completed_percent"), "campaign", "site")
-    )
-    channels = (
-        s.filter(F.col("e_lines") > 0).groupBy("channel")
-        .agg(safe_ratio(F.sum("e_engagements"), F.sum("e_impressions")).alias("engagement_rate"))
-        .orderBy(F.desc_nulls_last("engagement_rate"), "channel")
-    )
-    return {"top_partners": partners, "campaign_metrics": campaigns,
-            "video_completion": completion, "engagement_rate": channels}

@@ -50,21 +50,29 @@ def site_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.site_share(read_video_metrics(spark, data_dir))
 
 
+REPORTS = {
+    "top_partners": ads.top_partners,
+    "campaign_metrics": ads.campaign_metrics,
+    "video_completion": ads.video_completion,
+    "engagement_rate": ads.engagement_rate,
+}
+
+
 def video_metrics_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ad batch job: write the partner, campaign, completion and channel reports.
 
-    The report lines are read once into a per-(campaign, site, device,
-    channel) summary, written to ``<out_dir>/summary``; each report is then
-    computed from that summary and written as its own table under ``out_dir``.
-    Returned is one DataFrame stacking the four written reports, tagged by
-    ``report``, with the columns a report does not have left NULL.
+    Each report reads only its own columns and pushes its own row filter into
+    the Parquet scan, then aggregates to a small result, so the four scans
+    together read less than the whole table twice and shuffle almost nothing.
+    Each report is written as its own table under ``out_dir``; returned is one
+    DataFrame stacking the four written reports, tagged by ``report``, with the
+    columns a report does not have left NULL.
     """
     out_dir = out_dir or new_output_dir(spark, "video_metrics_reports")
-    summary_path = write_table(ads.report_summary(read_video_metrics(spark, data_dir)), f"{out_dir}/summary")
-    reports = ads.reports_from_summary(spark.read.parquet(summary_path))
+    source = read_video_metrics(spark, data_dir)
     stacked = None
-    for name, report in reports.items():
-        path = write_table(report, f"{out_dir}/{name}")
+    for name, report in REPORTS.items():
+        path = write_table(report(source), f"{out_dir}/{name}")
         written = spark.read.parquet(path).select(F.lit(name).alias("report"), "*")
         stacked = written if stacked is None else stacked.unionByName(written, allowMissingColumns=True)
     return stacked

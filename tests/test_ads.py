@@ -72,12 +72,3 @@ def test_reports_prune_columns_and_push_filters(spark, sf_dir):
     plan = A.engagement_rate(df)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(impressions), GreaterThan(impressions,0)]" in plan
     assert "ReadSchema: struct<channel:string,impressions:bigint,engagements:bigint>" in plan
-
-
-def test_reports_from_one_summary_equal_direct_reports(spark, folder):
-    df = read_video_metrics(spark, f"{folder}/video_metrics.parquet")
-    from_summary = A.reports_from_summary(A.report_summary(df))
-    direct = {"top_partners": A.top_partners(df), "campaign_metrics": A.campaign_metrics(df),
-              "video_completion": A.video_completion(df), "engagement_rate": A.engagement_rate(df)}
-    for name, report in from_summary.items():
-        assert_same_rows(report, direct[name].toPandas(), rel=1e-9)
