@@ -15,12 +15,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import count_hashtags as count_hashtags_col
-from tessera.functions.text import hashtags, register_sql_functions, words
+from tessera.functions.text import WORD_PATTERN, hashtags, register_sql_functions
 
 
 def word_occurrences(lines: DataFrame, column: str = "value") -> DataFrame:
-    """One ``word`` row per ASCII word occurrence, lower-cased."""
-    return lines.select(F.explode(words(F.col(column))).alias("word"))
+    """One ``word`` row per ASCII word occurrence, lower-cased.
+
+    Words are exploded first and lower-cased as plain rows, which keeps the
+    projection inside generated code.
+    """
+    raw = lines.select(F.explode(F.regexp_extract_all(F.col(column), F.lit(WORD_PATTERN), 0)).alias("word"))
+    return raw.select(F.lower("word").alias("word"))
 
 
 def word_count(lines: DataFrame, column: str = "value") -> DataFrame:
