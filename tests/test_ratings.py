@@ -53,7 +53,7 @@ def test_quarantine_matches_sql(spark, folder):
     assert classified.count() == _load(spark, folder, "ratings").count()
 
 
-def test_popular_items_order_and_reference_fixture(spark):
+def test_popular_items_counts_every_row_of_a_user(spark):
     ratings = spark.createDataFrame(
         [(1, 1, 5, 100), (1, 1, 4, 200), (2, 2, 3, 300), (3, 1, 5, 400)], RATINGS_DDL)
     titles = spark.createDataFrame(
