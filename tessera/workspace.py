@@ -53,13 +53,13 @@ _KEEP_CACHED_PARTITIONING = "spark.sql.optimizer.canChangeCachedPlanOutputPartit
 def persist_partitioned(df: DataFrame) -> DataFrame:
     """Persist ``df`` and materialise it, keeping the hash partitioning of its plan.
 
-    By default adaptive execution may re-plan a cached query and hide its
-    output partitioning, so every later join against the cached data shuffles
-    it again.  While the cache is built, the session's
-    ``spark.sql.optimizer.canChangeCachedPlanOutputPartitioning`` is turned off
-    (and restored afterwards), so a DataFrame repartitioned by a join key is
-    joined on that key without moving it again: in an iterative search only the
-    small side is shuffled in each round.
+    When ``spark.sql.optimizer.canChangeCachedPlanOutputPartitioning`` is on,
+    adaptive execution may re-plan a cached query and hide its output
+    partitioning, so every later join against the cached data shuffles it
+    again.  The setting is turned off while the cache is built (and restored
+    afterwards), and the cache is materialised before any join is planned, so a
+    DataFrame repartitioned by a join key is joined on that key without moving
+    it again: in an iterative search only the small side is shuffled per round.
     """
     spark = df.sparkSession
     previous = spark.conf.get(_KEEP_CACHED_PARTITIONING, None)

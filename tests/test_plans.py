@@ -50,3 +50,38 @@ def test_scans_read_only_needed_columns(tables):
     plan = _plan(ratings.popular_items(tables["ratings"], tables["titles"]))
     assert "ReadSchema: struct<item_id:bigint>" in plan
     assert "ReadSchema: struct<item_id:bigint,title:string>" in plan
+
+
+def test_hot_users_are_shuffled_by_user_and_salt(tables):
+    plan = _plan(similarity.item_similarity(tables["ratings"], hot_user_rows=3))
+    assert "hashpartitioning(a_user_id" in plan and "a_salt" in plan
+    assert "hashpartitioning(b_user_id" in plan and "b_salt" in plan
+
+
+def test_partition_keeping_cache_is_not_shuffled_again(spark, tables):
+    from pyspark.sql import functions as F
+
+    from tessera.workspace import persist_partitioned
+
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning")
+    previous = [spark.conf.get(k) for k in keys]
+    spark.conf.set(keys[0], "-1")
+    spark.conf.set(keys[1], "true")  # a session that lets adaptive execution re-plan cached data
+
+    def join_plan(cache):
+        edges = cache(graph.adjacency_edges(tables["graph_lines"]).repartition("src").distinct())
+        frontier = spark.range(3).select(F.col("id").alias("node_id"))
+        plan = frontier.join(edges, frontier["node_id"] == edges["src"])._jdf.queryExecution() \
+            .executedPlan().toString()
+        edges.unpersist()
+        return plan.split("InMemoryRelation")[0]
+
+    try:
+        kept = join_plan(persist_partitioned)
+        plain = join_plan(lambda df: (df.persist(), df.count())[0])
+    finally:
+        for key, value in zip(keys, previous):
+            spark.conf.set(key, value)
+    assert "hashpartitioning(node_id" in kept
+    assert "Exchange hashpartitioning(src" not in kept
+    assert "Exchange hashpartitioning(src" in plain
