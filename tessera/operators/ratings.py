@@ -217,14 +217,16 @@ FROM titles GROUP BY item_id HAVING count(*) >= 2
 """
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per item (HyperLogLog++, relative standard deviation ``rsd``).
+def approx_distinct_raters(ratings: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct users per item from one HyperLogLog sketch per item.
 
-    Sketches merge across tasks, so memory per item is fixed however many
-    ratings it has.
+    Sketches of ``2**lg_config_k`` registers (relative standard error about
+    0.8% by default; small sets are kept exactly) merge across tasks, so memory
+    per item is fixed however many ratings it has, and repeated rows never add
+    users.
     """
     return ratings.groupBy("item_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("approx_users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("bigint").alias("approx_users")
     )
 
 

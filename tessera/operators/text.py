@@ -59,10 +59,16 @@ FROM (""" + WORD_COUNT_SQL + """) ORDER BY count DESC, word LIMIT 100
 """
 
 
-def approx_distinct_words(lines: DataFrame, rsd: float = 0.005, column: str = "value") -> DataFrame:
-    """Estimated vocabulary size (HyperLogLog++), in one row."""
+def approx_distinct_words(lines: DataFrame, lg_config_k: int = 16, column: str = "value") -> DataFrame:
+    """Estimated vocabulary size, in one row, from a mergeable HyperLogLog sketch.
+
+    Each task builds a sketch of ``2**lg_config_k`` registers (relative
+    standard error about ``1.04 / sqrt(2**lg_config_k)``, 0.4% by default) and
+    the sketches are unioned, so memory stays fixed however many words there are.
+    """
+    sketch = F.hll_sketch_agg("word", lg_config_k)
     return word_occurrences(lines, column).agg(
-        F.approx_count_distinct("word", rsd).cast("bigint").alias("distinct_words"))
+        F.hll_sketch_estimate(sketch).cast("bigint").alias("distinct_words"))
 
 
 def extract_hashtags(posts: DataFrame, id_col: str = "post_id", column: str = "text") -> DataFrame:
