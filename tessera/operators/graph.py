@@ -66,6 +66,32 @@ def quarantined_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     return tokenize(lines, column).filter(F.col("bad_token").isNotNull()).select("value", "bad_token")
 
 
+def classify_lines(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Edges and quarantined lines from one parse, as rows ``(kind, value, bad_token, src, dst)``.
+
+    ``kind`` is ``"edge"`` for each ``(src, dst)`` of a valid line and
+    ``"quarantine"`` (with the stored line and its first bad token) for a line
+    holding a non-integer token; lines without tokens give no row.  One
+    generator emits both kinds, so a single scan feeds both outputs.
+    """
+    parsed = tokenize(lines, column)
+    row = "struct<kind:string,value:string,bad_token:string,src:bigint,dst:bigint>"
+    edge_rows = F.transform(
+        F.slice("ids", 2, F.greatest(F.size("ids") - 1, F.lit(1))),
+        lambda d: F.struct(F.lit("edge").alias("kind"), F.lit(None).cast("string").alias("value"),
+                           F.lit(None).cast("string").alias("bad_token"),
+                           F.col("ids")[0].alias("src"), d.alias("dst")),
+    ).cast(f"array<{row}>")
+    bad_row = F.array(F.struct(F.lit("quarantine").alias("kind"), F.col("value").alias("value"),
+                               F.col("bad_token").alias("bad_token"),
+                               F.lit(None).cast("bigint").alias("src"),
+                               F.lit(None).cast("bigint").alias("dst"))).cast(f"array<{row}>")
+    rows = (F.when(F.size("tokens") == 0, F.array().cast(f"array<{row}>"))
+            .when(F.col("bad_token").isNotNull(), bad_row)
+            .otherwise(edge_rows))
+    return parsed.select(F.inline(rows))
+
+
 GRAPH_LINE_QUARANTINE_SQL = """
 SELECT value, list_filter(regexp_extract_all(value, '[^ \\t]+'), lambda t: NOT regexp_full_match(t, '-?[0-9]+'))[1] AS bad_token
 FROM graph_lines

@@ -7,9 +7,10 @@ parameters default to source 1, target 150 and a depth limit of 10.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import graph as G
-from tessera.plans.tables import load, write_table
+from tessera.plans.tables import load
 from tessera.workspace import new_output_dir
 
 
@@ -30,18 +31,21 @@ def adjacency_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse the lines once; write the edges and the quarantined lines as separate tables.
+    """Parse the lines once; write the edges and the quarantined lines apart.
 
-    Returns the quarantined lines with their first bad token.
+    One pass writes ``<out_dir>/kind=edge`` (``src, dst``) and
+    ``<out_dir>/kind=quarantine`` (``value, bad_token``).  Returns the
+    quarantined lines with their first bad token.
     """
     out_dir = out_dir or new_output_dir(spark, "graph_line_quarantine")
-    parsed = G.tokenize(_lines(spark, data_dir)).persist()
-    try:
-        write_table(G.adjacency_edges(parsed.select("value")), f"{out_dir}/edges")
-        quarantine = write_table(G.quarantined_lines(parsed.select("value")), f"{out_dir}/quarantine")
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(quarantine)
+    G.classify_lines(_lines(spark, data_dir)).write.mode("overwrite").partitionBy("kind").parquet(out_dir)
+    written = spark.read.parquet(out_dir)
+    return written.filter(F.col("kind") == "quarantine").select("value", "bad_token")
+
+
+def graph_edges_written(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The edges written by :func:`graph_line_quarantine`."""
+    return spark.read.parquet(out_dir).filter(F.col("kind") == "edge").select("src", "dst")
 
 
 def connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,3 +142,15 @@ def test_connected_components_hand_graph(spark):
     lines = _lines(spark, ["5 4", "4 3", "3 2", "2 1", "9 8", "8 7", "7 7", "20", "12 11 10", "10 30"])
     got = dict(tuple(r) for r in G.connected_components(lines).collect())
     assert got == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 7: 7, 8: 7, 9: 7, 20: 20, 10: 10, 11: 10, 12: 10, 30: 10}
+
+
+def test_one_pass_classification_matches_edges_and_quarantine(spark, folder):
+    from pyspark.sql import functions as F
+    lines = spark.read.parquet(f"{folder}/graph_lines.parquet")
+    rows = G.classify_lines(lines)
+    edges = rows.filter(F.col("kind") == "edge").select("src", "dst")
+    quarantined = rows.filter(F.col("kind") == "quarantine").select("value", "bad_token")
+    assert edges.exceptAll(G.adjacency_edges(lines)).count() == 0
+    assert edges.count() == G.adjacency_edges(lines).count()
+    assert quarantined.exceptAll(G.quarantined_lines(lines)).count() == 0
+    assert quarantined.count() == G.quarantined_lines(lines).count()
