@@ -285,14 +285,31 @@ FROM w
 """
 
 
-def _distinct_edges(lines: DataFrame) -> DataFrame:
-    """Distinct directed edges, hash-partitioned by ``src`` for the frontier joins of a search.
+# Fan-out of each node's edges over tasks in the searches (see _distinct_edges).
+EDGE_FANOUT = 16
 
-    One shuffle by ``src`` serves both the de-duplication (inside each
-    partition) and every later join on ``src``: persisted this way, only the
-    frontier moves in each round, never the edge set.
+
+def _distinct_edges(lines: DataFrame, fanout: int = EDGE_FANOUT) -> DataFrame:
+    """Distinct directed edges with a ``salt`` in [0, fanout), hash-partitioned by ``(src, salt)``.
+
+    The salt is a hash of ``dst``, so the edges of a hub node spread over up to
+    ``fanout`` partitions instead of sitting in one task.  One shuffle serves
+    both the de-duplication (inside each partition) and every later frontier
+    join on ``(src, salt)``: persisted this way, only the frontier moves in each
+    round (copied once per salt), never the edge set.
     """
-    return adjacency_edges(lines).repartition("src").distinct()
+    salted = adjacency_edges(lines).withColumn(
+        "salt", F.pmod(F.xxhash64("dst"), F.lit(fanout)).cast("int"))
+    return salted.repartition("src", "salt").distinct()
+
+
+def _expand(frontier: DataFrame, edges: DataFrame, fanout: int = EDGE_FANOUT) -> DataFrame:
+    """Distinct ``node_id`` one hop beyond ``frontier`` along salted ``edges``."""
+    copies = frontier.select("node_id", F.explode(F.sequence(F.lit(0), F.lit(fanout - 1))).alias("salt"))
+    return (
+        copies.join(edges, (copies["node_id"] == edges["src"]) & (copies["salt"] == edges["salt"]))
+        .select(F.col("dst").alias("node_id")).distinct()
+    )
 
 
 def _bfs_levels(edges: DataFrame, source: int, max_depth: int) -> Iterator[tuple[int, DataFrame, DataFrame]]:
@@ -315,11 +332,7 @@ def _bfs_levels(edges: DataFrame, source: int, max_depth: int) -> Iterator[tuple
         visited = levels[0]
         for level in levels[1:]:
             visited = visited.unionByName(level)
-        reached = (
-            frontier.join(edges, frontier["node_id"] == edges["src"])
-            .select(F.col("dst").alias("node_id")).distinct()
-            .join(visited, "node_id", "left_anti")
-        ).checkpoint(eager=True)
+        reached = _expand(frontier, edges).join(visited, "node_id", "left_anti").checkpoint(eager=True)
         if reached.isEmpty():
             return
         levels.append(reached.select("node_id", F.lit(depth).alias("distance")))
