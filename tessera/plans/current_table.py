@@ -6,6 +6,14 @@ Writing a part overwrites the part of the same load id, so a load that is
 applied twice (a re-run job, or a stream batch replayed after a failure)
 leaves the table unchanged, and loads never rewrite each other's data.  Work
 per load is proportional to the load, not to the table.
+
+Streams write one part per micro-batch (``batch-<id>``).  So that reads do not
+grow with the number of batches, :func:`compact` folds the batch parts up to
+some id ``K`` into one ``compact-upto-<K>`` part; readers then take the newest
+compact part and only the batch parts after it (partition pruning on
+``load``), so folded parts are never counted twice.  The newest batch is never
+folded, since only it can be replayed; other loads (named by their input) are
+never folded, which keeps their re-runs idempotent.
 """
 
 from __future__ import annotations
@@ -18,6 +26,20 @@ from pyspark.sql import functions as F
 from tessera.operators.ratings import latest_version_struct
 
 _LOAD_ID = re.compile(r"^[A-Za-z0-9_.-]+$")
+_LOAD_IN_PATH = re.compile(r"/load=([^/]+)/")
+BATCH_PREFIX = "batch-"
+COMPACT_PREFIX = "compact-upto-"
+
+
+def batch_load_id(batch_id: int) -> str:
+    """The load id of a stream micro-batch."""
+    return f"{BATCH_PREFIX}{batch_id:012d}"
+
+
+def _number(load_id: str, prefix: str) -> int | None:
+    if load_id.startswith(prefix) and load_id[len(prefix):].isdigit():
+        return int(load_id[len(prefix):])
+    return None
 
 
 def write_part(summary: DataFrame, table: str, load_id: str) -> None:
@@ -27,9 +49,69 @@ def write_part(summary: DataFrame, table: str, load_id: str) -> None:
     summary.write.mode("overwrite").parquet(f"{table.rstrip('/')}/load={load_id}")
 
 
+def _all_parts(spark: SparkSession, table: str) -> tuple[DataFrame, set[str]]:
+    """Every part of ``table`` with its ``load`` column, and the load ids, from the file listing."""
+    parts = spark.read.option("basePath", table).parquet(f"{table.rstrip('/')}/load=*")
+    ids = {m.group(1) for path in parts.inputFiles() if (m := _LOAD_IN_PATH.search(path))}
+    return parts, ids
+
+
+def _current_ids(ids: set[str]) -> tuple[list[str], int | None]:
+    """Load ids a reader should merge, and the batch id the newest compact part covers."""
+    compacted = [n for n in (_number(i, COMPACT_PREFIX) for i in ids) if n is not None]
+    upto = max(compacted) if compacted else None
+    keep = []
+    for load_id in ids:
+        batch = _number(load_id, BATCH_PREFIX)
+        if _number(load_id, COMPACT_PREFIX) is not None:
+            continue
+        if batch is None or upto is None or batch > upto:
+            keep.append(load_id)
+    if upto is not None:
+        keep.append(f"{COMPACT_PREFIX}{upto:012d}")
+    return sorted(keep), upto
+
+
 def read_parts(spark: SparkSession, table: str) -> DataFrame:
-    """All parts of ``table`` with their ``load`` column."""
-    return spark.read.option("basePath", table).parquet(f"{table.rstrip('/')}/load=*")
+    """The current parts of ``table`` with their ``load`` column.
+
+    Batch parts already folded into the newest compact part are pruned away.
+    """
+    parts, ids = _all_parts(spark, table)
+    keep, upto = _current_ids(ids)
+    return parts if upto is None else parts.filter(F.col("load").isin(keep))
+
+
+def compact(spark: SparkSession, table: str, merge) -> str | None:
+    """Fold all current batch parts but the newest into one part; return its load id.
+
+    ``merge`` turns the union of parts (without ``load``) into one part of the
+    same columns, e.g. a grouped sum.  Returns None when there is nothing to
+    fold.  Re-running after a failure is safe: readers ignore a compact part
+    until it is the newest one, and a finished compaction is never repeated.
+    """
+    parts, ids = _all_parts(spark, table)
+    keep, upto = _current_ids(ids)
+    batches = sorted(n for n in (_number(i, BATCH_PREFIX) for i in keep) if n is not None)
+    if len(batches) < 2:
+        return None
+    new_upto = batches[-2]
+    folded = [i for i in keep if _number(i, COMPACT_PREFIX) is not None
+              or (_number(i, BATCH_PREFIX) is not None and _number(i, BATCH_PREFIX) <= new_upto)]
+    load_id = f"{COMPACT_PREFIX}{new_upto:012d}"
+    write_part(merge(parts.filter(F.col("load").isin(folded)).drop("load")), table, load_id)
+    return load_id
+
+
+def sum_merge(keys: list[str], values: list[str]):
+    """A ``merge`` for :func:`compact` that sums ``values`` per ``keys``."""
+    return lambda df: df.groupBy(*keys).agg(*(F.sum(v).alias(v) for v in values))
+
+
+def latest_merge(df: DataFrame) -> DataFrame:
+    """A ``merge`` for :func:`compact` of current-ratings parts."""
+    return df.groupBy("user_id", "item_id").agg(
+        F.max("v").alias("v"), F.sum("num_versions").alias("num_versions"))
 
 
 def latest_summary(ratings: DataFrame) -> DataFrame:
@@ -46,9 +128,7 @@ def merge_latest_ratings(spark: SparkSession, table: str, ratings: DataFrame, lo
 def current_ratings(spark: SparkSession, table: str) -> DataFrame:
     """One row per (user, item): the latest version over all loads and the versions received."""
     return (
-        read_parts(spark, table)
-        .groupBy("user_id", "item_id")
-        .agg(F.max("v").alias("v"), F.sum("num_versions").alias("num_versions"))
+        latest_merge(read_parts(spark, table).drop("load"))
         .select("user_id", "item_id", F.col("v.rating").alias("rating"),
                 F.col("v.rated_at").alias("rated_at"), "num_versions")
     )
@@ -56,4 +136,4 @@ def current_ratings(spark: SparkSession, table: str) -> DataFrame:
 
 def sum_parts(spark: SparkSession, table: str, keys: list[str], values: list[str]) -> DataFrame:
     """Per key, the sum of each value column over all parts (NULL only if every part has NULL)."""
-    return read_parts(spark, table).groupBy(*keys).agg(*(F.sum(v).alias(v) for v in values))
+    return sum_merge(keys, values)(read_parts(spark, table).drop("load"))

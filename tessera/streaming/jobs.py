@@ -12,6 +12,8 @@ through ``foreachBatch`` as the part of its batch id in a result table (see
   adds to that hour's key in a later part, however far behind it arrives.
 * State: no state store grows with the key space; per-batch work is
   proportional to the batch, and the table lives in the shared file system.
+  Every ``COMPACT_EVERY`` batches the earlier batch parts are folded into one,
+  so reads stay proportional to the keys, not to the number of batches.
 """
 
 from __future__ import annotations
@@ -27,7 +29,19 @@ from tessera.functions.text import hashtags
 from tessera.operators import ads
 from tessera.operators.ratings import item_counts
 from tessera.operators.text import word_occurrences
-from tessera.plans.current_table import current_ratings, latest_summary, sum_parts, write_part
+from tessera.plans.current_table import (
+    batch_load_id,
+    compact,
+    current_ratings,
+    latest_merge,
+    latest_summary,
+    sum_merge,
+    sum_parts,
+    write_part,
+)
+
+# Batches between compactions of a result table.
+COMPACT_EVERY = 20
 
 
 def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
@@ -42,14 +56,20 @@ def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
 
 def run_into_parts(stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], table: str,
                    checkpoint: str, available_now: bool = True,
-                   processing_time: str | None = None) -> StreamingQuery:
+                   processing_time: str | None = None,
+                   merge: Callable[[DataFrame], DataFrame] | None = None,
+                   compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start a query writing ``summarize(batch)`` as the part of each batch id of ``table``.
 
     With ``available_now`` the query processes every file present and stops
     (call ``awaitTermination()``); otherwise it runs on ``processing_time``.
+    With ``merge``, every ``compact_every`` batches the earlier batch parts are
+    folded into one (see :func:`tessera.plans.current_table.compact`).
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_part(summarize(batch), table, f"batch-{batch_id:012d}")
+        write_part(summarize(batch), table, batch_load_id(batch_id))
+        if merge is not None and batch_id > 0 and batch_id % compact_every == 0:
+            compact(batch.sparkSession, table, merge)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -69,7 +89,7 @@ def start_campaign_hourly(spark: SparkSession, landing_dir: str, schema: T.Struc
                           checkpoint: str, **trigger) -> StreamingQuery:
     """Hourly impressions, clicks and spend per campaign and site from streamed report lines."""
     return run_into_parts(file_stream(spark, landing_dir, schema), ads.campaign_hourly,
-                          table, checkpoint, **trigger)
+                          table, checkpoint, merge=sum_merge(HOURLY_KEYS, HOURLY_VALUES), **trigger)
 
 
 def campaign_hourly_table(spark: SparkSession, table: str) -> DataFrame:
@@ -82,7 +102,7 @@ def start_popular_items(spark: SparkSession, landing_dir: str, schema: T.StructT
                         checkpoint: str, **trigger) -> StreamingQuery:
     """Running rating rows per item from streamed ratings."""
     return run_into_parts(file_stream(spark, landing_dir, schema), item_counts, table, checkpoint,
-                          **trigger)
+                          merge=sum_merge(["item_id"], ["num_ratings"]), **trigger)
 
 
 def popular_items_table(spark: SparkSession, table: str) -> DataFrame:
@@ -99,7 +119,7 @@ def start_word_count(spark: SparkSession, landing_dir: str, schema: T.StructType
                      checkpoint: str, **trigger) -> StreamingQuery:
     """Running word frequencies from streamed text lines."""
     return run_into_parts(file_stream(spark, landing_dir, schema), _batch_word_counts, table,
-                          checkpoint, **trigger)
+                          checkpoint, merge=sum_merge(["word"], ["count"]), **trigger)
 
 
 def word_count_table(spark: SparkSession, table: str) -> DataFrame:
@@ -118,7 +138,8 @@ def start_trending_hashtags(spark: SparkSession, landing_dir: str, schema: T.Str
                             checkpoint: str, **trigger) -> StreamingQuery:
     """Hashtag mentions per one-hour window of posting time from streamed posts."""
     return run_into_parts(file_stream(spark, landing_dir, schema), _batch_hourly_hashtags, table,
-                          checkpoint, **trigger)
+                          checkpoint, merge=sum_merge(["window_start", "hashtag"], ["mentions"]),
+                          **trigger)
 
 
 def trending_hashtags_table(spark: SparkSession, table: str) -> DataFrame:
@@ -131,7 +152,7 @@ def start_latest_ratings(spark: SparkSession, landing_dir: str, schema: T.Struct
                          checkpoint: str, **trigger) -> StreamingQuery:
     """Merge streamed ratings into the current-ratings table keyed by (user_id, item_id)."""
     return run_into_parts(file_stream(spark, landing_dir, schema), latest_summary, table, checkpoint,
-                          **trigger)
+                          merge=latest_merge, **trigger)
 
 
 def latest_ratings_table(spark: SparkSession, table: str) -> DataFrame:

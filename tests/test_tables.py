@@ -44,3 +44,33 @@ def test_current_ratings_any_batch_split_gives_batch_result(spark, sf_dir, tmp_p
     got = current_table.current_ratings(spark, table).exceptAll(latest_ratings(ratings))
     assert got.count() == 0
     assert current_table.current_ratings(spark, table).count() == latest_ratings(ratings).count()
+
+
+def test_compaction_folds_batches_without_changing_the_table(spark, tmp_path):
+    table = str(tmp_path / "counts")
+    merge = current_table.sum_merge(["k"], ["n"])
+    expected = {}
+    for batch_id in range(5):
+        rows = [(f"k{(batch_id + j) % 3}", batch_id + j) for j in range(3)]
+        for k, n in rows:
+            expected[k] = expected.get(k, 0) + n
+        current_table.write_part(spark.createDataFrame(rows, "k string, n long"), table,
+                                 current_table.batch_load_id(batch_id))
+    current_table.write_part(spark.createDataFrame([("k9", 7)], "k string, n long"), table, "backfill-a")
+    expected["k9"] = 7
+
+    def table_rows():
+        return dict(tuple(r) for r in current_table.sum_parts(spark, table, ["k"], ["n"]).collect())
+
+    assert table_rows() == expected
+    assert current_table.compact(spark, table, merge) == "compact-upto-000000000003"
+    assert table_rows() == expected
+    visible = {r.load for r in current_table.read_parts(spark, table).select("load").distinct().collect()}
+    assert visible == {"compact-upto-000000000003", "batch-000000000004", "backfill-a"}
+    assert current_table.compact(spark, table, merge) is None  # only the newest batch is left
+
+    current_table.write_part(spark.createDataFrame([("k0", 100)], "k string, n long"), table,
+                             current_table.batch_load_id(5))
+    expected["k0"] += 100
+    assert current_table.compact(spark, table, merge) == "compact-upto-000000000004"
+    assert table_rows() == expected
