@@ -93,8 +93,8 @@ def video_metrics_quarantine(spark: SparkSession, data_dir: str, out_dir: str |
 def video_metrics_distinct(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Idempotent load: each distinct report line once with its number of copies, written as a table.
 
-    The table is overwritten from the input alone, so loading the same input
-    again leaves it unchanged.
+    The table is computed from the input alone, so loading the same input
+    again gives the same table.
     """
     out_dir = out_dir or new_output_dir(spark, "video_metrics_distinct")
     path = write_table(ads.distinct_report_lines(read_video_metrics(spark, data_dir)), out_dir)

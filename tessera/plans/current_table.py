@@ -2,16 +2,20 @@
 
 A table is a folder of parts, one per load id (``<table>/load=<id>``).  Each
 part holds the load's own per-key summary; readers merge all parts per key.
-Writing a part overwrites the part of the same load id, so a load that is
-applied twice (a re-run job, or a stream batch replayed after a failure)
-leaves the table unchanged, and loads never rewrite each other's data.  Work
-per load is proportional to the load, not to the table.
+Work per load is proportional to the load, not to the table.
+
+Nothing is ever overwritten or deleted.  Every write of a part goes to a fresh
+``attempt=<id>`` folder, and only after that write has committed is a small
+marker written under ``<table>/_commits``.  Readers take, for each load, one
+committed attempt, so a load applied twice (a re-run job, or a stream batch
+replayed after a failure) leaves the table unchanged, and an attempt that
+failed half-way is never read.
 
 Streams write one part per micro-batch (``batch-<id>``).  So that reads do not
 grow with the number of batches, :func:`compact` folds the batch parts up to
 some id ``K`` into one ``compact-upto-<K>`` part; readers then take the newest
-compact part and only the batch parts after it (partition pruning on
-``load``), so folded parts are never counted twice.  The newest batch is never
+compact part and only the batch parts after it (partition pruning on the
+attempt), so folded parts are never counted twice.  The newest batch is never
 folded, since only it can be replayed; other loads (named by their input) are
 never folded, which keeps their re-runs idempotent.
 """
@@ -19,14 +23,15 @@ never folded, which keeps their re-runs idempotent.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.ratings import latest_version_struct
 
-_LOAD_ID = re.compile(r"^[A-Za-z0-9_.-]+$")
-_LOAD_IN_PATH = re.compile(r"/load=([^/]+)/")
+# Load ids start with a letter, so partition discovery always reads them as strings.
+_LOAD_ID = re.compile(r"^[A-Za-z][A-Za-z0-9_.-]*$")
 BATCH_PREFIX = "batch-"
 COMPACT_PREFIX = "compact-upto-"
 
@@ -43,17 +48,24 @@ def _number(load_id: str, prefix: str) -> int | None:
 
 
 def write_part(summary: DataFrame, table: str, load_id: str) -> None:
-    """Store ``summary`` as the part of ``load_id``, replacing an earlier copy of that load."""
+    """Store ``summary`` as a new committed attempt of the part of ``load_id``."""
     if not _LOAD_ID.match(load_id):
-        raise ValueError(f"load id must be letters, digits, '_', '.' or '-': {load_id!r}")
-    summary.write.mode("overwrite").parquet(f"{table.rstrip('/')}/load={load_id}")
+        raise ValueError(f"load id must start with a letter, then letters, digits, '_', '.' or '-': "
+                         f"{load_id!r}")
+    root = table.rstrip("/")
+    attempt = "a" + uuid.uuid4().hex
+    summary.write.mode("errorifexists").parquet(f"{root}/load={load_id}/attempt={attempt}")
+    marker = summary.sparkSession.range(1).select(F.lit(True).alias("committed"))
+    marker.coalesce(1).write.mode("errorifexists").parquet(f"{root}/_commits/load={load_id}/attempt={attempt}")
 
 
-def _all_parts(spark: SparkSession, table: str) -> tuple[DataFrame, set[str]]:
-    """Every part of ``table`` with its ``load`` column, and the load ids, from the file listing."""
-    parts = spark.read.option("basePath", table).parquet(f"{table.rstrip('/')}/load=*")
-    ids = {m.group(1) for path in parts.inputFiles() if (m := _LOAD_IN_PATH.search(path))}
-    return parts, ids
+def _committed(spark: SparkSession, table: str) -> dict[str, str]:
+    """One committed attempt per load id (the smallest, so every reader picks the same one)."""
+    markers = spark.read.parquet(f"{table.rstrip('/')}/_commits").select("load", "attempt")
+    chosen: dict[str, str] = {}
+    for row in markers.groupBy("load").agg(F.min("attempt").alias("attempt")).collect():
+        chosen[row["load"]] = row["attempt"]
+    return chosen
 
 
 def _current_ids(ids: set[str]) -> tuple[list[str], int | None]:
@@ -72,14 +84,20 @@ def _current_ids(ids: set[str]) -> tuple[list[str], int | None]:
     return sorted(keep), upto
 
 
+def _parts(spark: SparkSession, table: str, load_ids: list[str], chosen: dict[str, str]) -> DataFrame:
+    parts = spark.read.option("basePath", table).parquet(f"{table.rstrip('/')}/load=*/attempt=*")
+    return parts.filter(F.col("attempt").isin([chosen[i] for i in load_ids])).drop("attempt")
+
+
 def read_parts(spark: SparkSession, table: str) -> DataFrame:
     """The current parts of ``table`` with their ``load`` column.
 
-    Batch parts already folded into the newest compact part are pruned away.
+    One committed attempt per load; batch parts already folded into the newest
+    compact part are left out.
     """
-    parts, ids = _all_parts(spark, table)
-    keep, upto = _current_ids(ids)
-    return parts if upto is None else parts.filter(F.col("load").isin(keep))
+    chosen = _committed(spark, table)
+    keep, _ = _current_ids(set(chosen))
+    return _parts(spark, table, keep, chosen)
 
 
 def compact(spark: SparkSession, table: str, merge) -> str | None:
@@ -87,11 +105,11 @@ def compact(spark: SparkSession, table: str, merge) -> str | None:
 
     ``merge`` turns the union of parts (without ``load``) into one part of the
     same columns, e.g. a grouped sum.  Returns None when there is nothing to
-    fold.  Re-running after a failure is safe: readers ignore a compact part
-    until it is the newest one, and a finished compaction is never repeated.
+    fold.  Safe to repeat after a failure: a compact part counts only once it
+    has committed, and then it replaces the batch parts it folded.
     """
-    parts, ids = _all_parts(spark, table)
-    keep, upto = _current_ids(ids)
+    chosen = _committed(spark, table)
+    keep, _ = _current_ids(set(chosen))
     batches = sorted(n for n in (_number(i, BATCH_PREFIX) for i in keep) if n is not None)
     if len(batches) < 2:
         return None
@@ -99,7 +117,7 @@ def compact(spark: SparkSession, table: str, merge) -> str | None:
     folded = [i for i in keep if _number(i, COMPACT_PREFIX) is not None
               or (_number(i, BATCH_PREFIX) is not None and _number(i, BATCH_PREFIX) <= new_upto)]
     load_id = f"{COMPACT_PREFIX}{new_upto:012d}"
-    write_part(merge(parts.filter(F.col("load").isin(folded)).drop("load")), table, load_id)
+    write_part(merge(_parts(spark, table, folded, chosen).drop("load")), table, load_id)
     return load_id
 
 

@@ -38,7 +38,7 @@ def graph_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str | Non
     quarantined lines with their first bad token.
     """
     out_dir = out_dir or new_output_dir(spark, "graph_line_quarantine")
-    G.classify_lines(_lines(spark, data_dir)).write.mode("overwrite").partitionBy("kind").parquet(out_dir)
+    G.classify_lines(_lines(spark, data_dir)).write.mode("errorifexists").partitionBy("kind").parquet(out_dir)
     written = spark.read.parquet(out_dir)
     return written.filter(F.col("kind") == "quarantine").select("value", "bad_token")
 

@@ -2,7 +2,9 @@
 
 A data folder holds one Parquet table per name (``<folder>/<name>.parquet``).
 Result tables are written with Spark's file committer, so a task lost half-way
-is retried and only committed files become visible.
+is retried and only committed files become visible.  Writers never replace an
+existing folder: a table goes to a new location, and writing where data already
+exists fails instead of deleting it.
 """
 
 from __future__ import annotations
@@ -23,14 +25,17 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None) -> str:
-    """Overwrite ``path`` with ``df``; re-running with the same input leaves the same table.
+    """Write ``df`` as a new table at ``path``, failing if ``path`` already exists.
+
+    The table is a function of its input, so a re-run into a new location gives
+    the same table.
 
     With ``sort_by``, rows are range-partitioned and sorted on those columns, so
     Parquet row-group statistics let equality filters on them skip most files.
     """
     if sort_by:
         df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -42,7 +47,7 @@ def write_checked(classified: DataFrame, path: str, reason: str = "reason") -> s
     each outcome lands in its own folder with all columns and the reason.
     """
     outcome = F.when(F.col(reason).isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
-    classified.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    classified.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(path)
     return path
 
 

@@ -7,7 +7,8 @@ through ``foreachBatch`` as the part of its batch id in a result table (see
 
 * Exactly once: the checkpoint records which files each batch id covered; a
   batch replayed after a failure or restart has the same id and the same
-  files, and overwrites its own part, so nothing is lost or counted twice.
+  files, and readers take one committed attempt per batch id, so nothing is
+  lost or counted twice.
 * Late data: no watermark discards anything.  A line for an old hour simply
   adds to that hour's key in a later part, however far behind it arrives.
 * State: no state store grows with the key space; per-batch work is

@@ -74,3 +74,15 @@ def test_compaction_folds_batches_without_changing_the_table(spark, tmp_path):
     expected["k0"] += 100
     assert current_table.compact(spark, table, merge) == "compact-upto-000000000004"
     assert table_rows() == expected
+
+
+def test_uncommitted_attempt_is_never_read(spark, tmp_path):
+    table = str(tmp_path / "attempts")
+    current_table.write_part(spark.createDataFrame([("k", 1)], "k string, n long"), table, "batch-000000000000")
+    # An attempt folder without its commit marker, as a write that failed half-way leaves behind.
+    spark.createDataFrame([("k", 1000)], "k string, n long").write.parquet(
+        f"{table}/load=batch-000000000000/attempt=afailed")
+    spark.createDataFrame([("z", 5)], "k string, n long").write.parquet(
+        f"{table}/load=batch-000000000001/attempt=afailed")
+    rows = {tuple(r) for r in current_table.sum_parts(spark, table, ["k"], ["n"]).collect()}
+    assert rows == {("k", 1)}
