@@ -69,3 +69,27 @@ def test_text_lines_keep_blanks(spark, tmp_path):
     folder = _write(tmp_path / "t" / "book.txt", "  lead\n\nnaïve café\ntrail  \n".encode("utf-8"))
     assert sorted(r.value for r in readers.read_text_lines(spark, folder).collect()) == sorted(
         ["  lead", "", "naïve café", "trail  "])
+
+
+def test_configured_popular_items_job_from_files(spark, tmp_path):
+    import json
+
+    from tessera.plans.ratings import run_popular_items
+
+    ratings_dir = _write(tmp_path / "ml" / "u.data", b"1\t1\t5\t100\n1\t1\t4\t200\n2\t2\t3\t300\n3\t1\t5\t400\n")
+    catalog_dir = _write(tmp_path / "cat" / "u.item",
+                         "1|Toy Story (1995)|01-Jan-1995|x\n2|Café (1995)|01-Jan-1995|x\n3|Four Rooms (1995)||x\n"
+                         .encode("iso-8859-1"))
+    config = tmp_path / "job.json"
+    config.write_text(json.dumps({
+        "data_paths": {"ratings": ratings_dir, "titles": catalog_dir},
+        "encoding": "ISO-8859-1",
+        "spark_config": {"spark.sql.shuffle.partitions": "4"},
+    }))
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        rows = [tuple(r) for r in run_popular_items(spark, str(config)).collect()]
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert rows == [(1, 3, "Toy Story (1995)"), (2, 1, "Café (1995)")]
