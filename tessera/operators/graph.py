@@ -347,13 +347,14 @@ def bfs_distances(lines: DataFrame, source: int, max_depth: int = 10) -> DataFra
     not change distances.
     """
     edges = persist_partitioned(_distinct_edges(lines))
-    visited = None
-    for _, _, visited in _bfs_levels(edges, source, max_depth):
-        pass
-    result = visited.select("node_id", F.col("distance").cast("int").alias("distance"))
-    # visited is checkpointed, so the edges are no longer needed by its lineage.
-    edges.unpersist()
-    return result
+    try:
+        visited = None
+        for _, _, visited in _bfs_levels(edges, source, max_depth):
+            pass
+    finally:
+        # Every level is checkpointed, so the result no longer needs the cached edges.
+        edges.unpersist()
+    return visited.select("node_id", F.col("distance").cast("int").alias("distance"))
 
 
 def bfs_level_sizes(distances: DataFrame) -> DataFrame:
