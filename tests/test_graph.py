@@ -154,3 +154,22 @@ def test_one_pass_classification_matches_edges_and_quarantine(spark, folder):
     assert edges.count() == G.adjacency_edges(lines).count()
     assert quarantined.exceptAll(G.quarantined_lines(lines)).count() == 0
     assert quarantined.count() == G.quarantined_lines(lines).count()
+
+
+def test_random_graphs_match_plain_searches(spark):
+    import random
+
+    rng = random.Random(7)
+    for trial in range(4):
+        n = rng.randint(2, 25)
+        lines = []
+        for head in range(n):
+            if rng.random() < 0.7:
+                lines.append(" ".join(str(x) for x in [head] + [rng.randrange(n) for _ in range(rng.randint(0, 4))]))
+        lines.append("   ")
+        df = _lines(spark, lines)
+        edges = [(int(t[0]), int(d)) for line in lines if line.split() for t in [line.split()] for d in t[1:]]
+        nodes = {int(t) for line in lines for t in line.split()}
+        source = int(lines[0].split()[0])
+        assert dict(tuple(r) for r in G.bfs_distances(df, source, 3).collect()) == _bfs(edges, source, 3)
+        assert dict(tuple(r) for r in G.connected_components(df).collect()) == _components(edges, nodes)
