@@ -173,3 +173,24 @@ def test_rating_model_beats_global_mean(spark, data_root):
     mean = train.agg(F.avg("rating")).first()[0]
     baseline = factors.rmse(predictions.withColumn("prediction", F.lit(mean)))
     assert model_rmse < baseline, (model_rmse, baseline)
+
+
+def test_dense_index_numbers_distinct_values(spark):
+    from tessera.operators import factors
+    values = spark.createDataFrame([(10**12 + i % 37,) for i in range(500)], "user_id long").repartition(5)
+    index = factors.dense_index(values, "user_id", "ix").collect()
+    assert sorted(r.ix for r in index) == list(range(37))
+    assert len({r.user_id for r in index}) == 37
+
+
+def test_rating_model_handles_64_bit_ids(spark, sf_dir):
+    from tessera.operators import factors
+    ratings = _load(spark, sf_dir, "ratings").select(
+        (F.col("user_id") + F.lit(10**12)).alias("user_id"), (F.col("item_id") + F.lit(10**12)).alias("item_id"),
+        "rating", "rated_at")
+    predictions = factors.rating_predictions(ratings).cache()
+    assert predictions.count() > 100
+    assert predictions.agg(F.min("user_id")).first()[0] >= 10**12
+    train = factors.training_ratings(ratings).filter(~F.col("held_out"))
+    mean = train.agg(F.avg("rating")).first()[0]
+    assert factors.rmse(predictions) < factors.rmse(predictions.withColumn("prediction", F.lit(mean)))
