@@ -188,9 +188,12 @@ def least_connected(lines: DataFrame, names: DataFrame) -> DataFrame:
     """Named heads tied at the lowest connection count (which may be 0).
 
     The minimum is an uncorrelated scalar subquery over all heads, so nodes
-    without a name still set it; only the names join drops them.
+    without a name still set it; only the names join drops them.  The counts
+    (one row per head) are checkpointed first, so the lines are parsed once
+    for both the minimum and the rows at it.
     """
-    counts = connection_counts(lines)
+    checkpoint_root(lines.sparkSession)
+    counts = connection_counts(lines).checkpoint(eager=True)
     lowest = counts.agg(F.min("connections")).scalar()
     return (
         counts.filter(F.col("connections") == lowest)
