@@ -59,12 +59,22 @@ def write_part(summary: DataFrame, table: str, load_id: str) -> None:
     marker.coalesce(1).write.mode("errorifexists").parquet(f"{root}/_commits/load={load_id}/attempt={attempt}")
 
 
+_MARKER_PATH = re.compile(r"/load=([^/]+)/attempt=([^/]+)/")
+
+
 def _committed(spark: SparkSession, table: str) -> dict[str, str]:
-    """One committed attempt per load id (the smallest, so every reader picks the same one)."""
-    markers = spark.read.parquet(f"{table.rstrip('/')}/_commits").select("load", "attempt")
+    """One committed attempt per load id (the smallest, so every reader picks the same one).
+
+    Taken from the file listing of the commit markers, without running a job.
+    """
+    markers = spark.read.parquet(f"{table.rstrip('/')}/_commits")
     chosen: dict[str, str] = {}
-    for row in markers.groupBy("load").agg(F.min("attempt").alias("attempt")).collect():
-        chosen[row["load"]] = row["attempt"]
+    for path in markers.inputFiles():
+        found = _MARKER_PATH.search(path)
+        if found:
+            load_id, attempt = found.groups()
+            if load_id not in chosen or attempt < chosen[load_id]:
+                chosen[load_id] = attempt
     return chosen
 
 
