@@ -106,7 +106,7 @@ def adjacency_edges(lines: DataFrame, column: str = "value") -> DataFrame:
     )
 
 
-# Valid lines and their edges, shared by the graph reference queries.
+# Valid lines and their edges in DuckDB SQL, shared by the statements of the graph results below.
 VALID_LINES = """
 toks AS (SELECT regexp_extract_all(value, '[^ \\t]+') AS t FROM graph_lines),
 lines AS (SELECT t[1]::BIGINT AS head, list_transform(t[2:], lambda x: x::BIGINT) AS nbrs FROM toks
