@@ -194,3 +194,19 @@ def test_rating_model_handles_64_bit_ids(spark, sf_dir):
     train = factors.training_ratings(ratings).filter(~F.col("held_out"))
     mean = train.agg(F.avg("rating")).first()[0]
     assert factors.rmse(predictions) < factors.rmse(predictions.withColumn("prediction", F.lit(mean)))
+
+
+def test_kept_similarity_table_serves_anchor_lookups(spark, sf_dir, tmp_path):
+    from tessera.plans import ratings as jobs
+    out_dir = str(tmp_path / "similarity")
+    pairs = jobs.item_similarity(spark, sf_dir, out_dir=out_dir)
+    assert pairs.count() > 0
+    by_item = spark.read.parquet(f"{out_dir}/by_item")
+    ratings = _load(spark, sf_dir, "ratings")
+    titles = _load(spark, sf_dir, "titles")
+    for anchor in (S.most_rated_item(ratings), 1, 2):
+        direct = S.similar_items(ratings, titles, anchor, min_score=0.5, min_pairs=2, k=10)
+        stored = S.lookup_similar(by_item, titles, anchor, min_score=0.5, min_pairs=2, k=10)
+        assert_same_rows(stored, direct.toPandas())
+    plan = S.lookup_similar(by_item, titles, 1)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(item_id,1)" in plan
