@@ -72,3 +72,17 @@ def test_reports_prune_columns_and_push_filters(spark, sf_dir):
     plan = A.engagement_rate(df)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(impressions), GreaterThan(impressions,0)]" in plan
     assert "ReadSchema: struct<channel:string,impressions:bigint,engagements:bigint>" in plan
+
+
+def test_batch_job_writes_the_four_reports(spark, sf_dir, tmp_path):
+    from tessera.plans import ads as jobs
+    out_dir = str(tmp_path / "reports")
+    stacked = jobs.video_metrics_reports(spark, sf_dir, out_dir=out_dir)
+    df = read_video_metrics(spark, f"{sf_dir}/video_metrics.parquet")
+    for name, report in jobs.REPORTS.items():
+        written = spark.read.parquet(f"{out_dir}/{name}")
+        assert_same_rows(written, report(df).toPandas())
+        part = stacked.filter(F.col("report") == name).select(*written.columns)
+        assert_same_rows(part, written.toPandas())
+    with pytest.raises(Exception):
+        jobs.video_metrics_reports(spark, sf_dir, out_dir=out_dir)  # never writes over an existing table
