@@ -86,3 +86,27 @@ def test_uncommitted_attempt_is_never_read(spark, tmp_path):
         f"{table}/load=batch-000000000001/attempt=afailed")
     rows = {tuple(r) for r in current_table.sum_parts(spark, table, ["k"], ["n"]).collect()}
     assert rows == {("k", 1)}
+
+
+def test_quarantine_jobs_write_clean_and_failing_rows(spark, data_root, tmp_path):
+    from tessera.operators import graph as G
+    from tessera.plans import ads, graph, ratings
+
+    folder = str(data_root / "odd")
+    vm = spark.read.parquet(f"{folder}/video_metrics.parquet")
+    failing = ads.video_metrics_quarantine(spark, folder, out_dir=str(tmp_path / "vm"))
+    clean = read_outcome(spark, str(tmp_path / "vm"), CLEAN)
+    assert clean.count() + failing.count() == vm.count()
+    assert clean.filter(F.col("reason").isNotNull()).count() == 0
+
+    rt = spark.read.parquet(f"{folder}/ratings.parquet")
+    failing = ratings.ratings_quarantine(spark, folder, out_dir=str(tmp_path / "rt"))
+    clean = read_outcome(spark, str(tmp_path / "rt"), CLEAN)
+    assert clean.count() + failing.count() == rt.count()
+    assert clean.filter(~F.col("rating").between(1, 5)).count() == 0
+
+    lines = spark.read.parquet(f"{folder}/graph_lines.parquet")
+    graph.graph_line_quarantine(spark, folder, out_dir=str(tmp_path / "gl"))
+    edges = graph.graph_edges_written(spark, str(tmp_path / "gl"))
+    assert edges.exceptAll(G.adjacency_edges(lines)).count() == 0
+    assert edges.count() == G.adjacency_edges(lines).count()
