@@ -26,7 +26,7 @@ from tessera.functions.columns import greatest_name_per_id
 from tessera.workspace import checkpoint_root, persist_partitioned
 
 TOKEN_PATTERN = r"[^ \t]+"
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
 
 
 def tokenize(lines: DataFrame, column: str = "value") -> DataFrame:
@@ -237,30 +237,23 @@ FROM (SELECT head, sum(len(nbrs))::BIGINT AS connections FROM lines GROUP BY hea
 """
 
 
-def graph_nodes(lines: DataFrame) -> DataFrame:
-    """Every node of a valid line, as head or neighbour: ``(node_id)``."""
+def node_links(lines: DataFrame) -> DataFrame:
+    """Distinct ``(a, b)``: each head with itself and with every neighbour it lists, so no node is missing."""
     valid = valid_lines(lines)
-    return (
-        valid.select(F.col("head").alias("node_id"))
-        .unionByName(valid.select(F.explode("neighbors").alias("node_id")))
-        .distinct()
-    )
+    return valid.select(F.col("head").alias("a"), F.explode(F.concat(F.array("head"), "neighbors")).alias("b")).distinct()
 
 
-def undirected_links(lines: DataFrame) -> DataFrame:
-    """Distinct undirected links ``(a, b)`` in both orientations, self-links dropped."""
-    edges = adjacency_edges(lines).filter(F.col("src") != F.col("dst"))
-    both = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-    return both.distinct()
+def graph_nodes(links: DataFrame) -> DataFrame:
+    """Every node of ``links (a, b)``: ``(node_id)``."""
+    return links.select(F.explode(F.array("a", "b")).alias("node_id")).distinct()
 
 
 def distinct_neighbors(lines: DataFrame) -> DataFrame:
     """Undirected degree: distinct other nodes linked to each node, 0 for isolated nodes."""
-    degrees = undirected_links(lines).groupBy(F.col("a").alias("node_id")).agg(
-        F.count(F.lit(1)).alias("degree"))
-    return graph_nodes(lines).join(degrees, "node_id", "left").select(
-        "node_id", F.coalesce(F.col("degree"), F.lit(0)).cast("bigint").alias("degree"))
+    both = F.array(F.struct(F.col("a").alias("node_id"), F.col("b").alias("other")),
+                   F.struct(F.col("b").alias("node_id"), F.col("a").alias("other")))
+    return (node_links(lines).select(F.inline(both)).distinct()
+            .groupBy("node_id").agg(F.count_if(F.col("node_id") != F.col("other")).alias("degree")))
 
 
 DISTINCT_NEIGHBORS_SQL = VALID_LINES_CTE + """,
@@ -401,6 +394,8 @@ def separation(lines: DataFrame, source: int, target: int, max_depth: int = 10)
     schema = "source bigint, target bigint, degrees int, directions bigint"
     if source == target:
         return spark.createDataFrame([(source, target, 0, 0)], schema)
+    if max_depth < 1:
+        return spark.createDataFrame([], schema)
     into_target = adjacency_edges(lines).filter(F.col("dst") == target).groupBy("src").agg(
         F.count(F.lit(1)).alias("entries")).persist()
     edges = persist_partitioned(_distinct_edges(lines))
@@ -429,51 +424,58 @@ SELECT node_id, min(comp) AS component FROM cc GROUP BY node_id
 """
 
 
-def connected_components(lines: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(node_id, component)``: component is the smallest node id of its undirected component.
+def link_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """``(node_id, component)`` for every node of the undirected ``links (a, b)``.
 
-    Alternates the large-star and small-star rounds of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (SoCC 2014), which converge
-    in O(log^2 n) rounds.  Edges are kept as ``(v, u)`` with ``u < v``; each
-    round is a grouped minimum and a join, and each round's edges are
-    checkpointed.  The loop stops once every node points at a root that points
-    nowhere, i.e. each component is a star around its smallest node.
+    The component is the smallest node id reachable.  Alternates the large-star
+    and small-star rounds of Kiveris et al., "Connected Components in MapReduce
+    and Beyond" (SoCC 2014), which converge in O(log^2 n) rounds.  Edges are
+    kept as ``(v, u)`` with ``u < v``.  The minima of a round are checkpointed
+    before they are joined to the edges, so both sides of that join are
+    shuffled for it and adaptive execution can split a hub's edges over tasks.
+    The loop stops once every node points at a root that points nowhere.
     """
-    spark = lines.sparkSession
-    checkpoint_root(spark)
-    links = undirected_links(lines)
-    edges = links.filter(F.col("a") > F.col("b")).select(
-        F.col("a").alias("v"), F.col("b").alias("u")).checkpoint(eager=True)
+    checkpoint_root(links.sparkSession)
+    edges = (links.filter(F.col("a") != F.col("b"))
+             .select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).distinct().checkpoint(eager=True))
 
     def large_star(e: DataFrame) -> DataFrame:
         # For every node x, link each larger neighbour to the minimum of x's closed neighbourhood.
         sym = e.select(F.col("v").alias("x"), F.col("u").alias("y")).unionByName(
             e.select(F.col("u").alias("x"), F.col("v").alias("y")))
-        m = sym.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m"))
+        m = sym.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m")).checkpoint(eager=True)
         return (sym.filter(F.col("y") > F.col("x")).join(m, "x")
                 .select(F.col("y").alias("v"), F.col("m").alias("u"))
                 .filter(F.col("v") != F.col("u")).distinct())
 
     def small_star(e: DataFrame) -> DataFrame:
         # For every node v, link its smaller neighbours and itself to their minimum.
-        m = e.groupBy("v").agg(F.min("u").alias("m"))
-        joined = e.join(m, "v")
-        moved = joined.filter(F.col("u") != F.col("m")).select(F.col("u").alias("v"), F.col("m").alias("u"))
-        kept = m.select("v", F.col("m").alias("u"))
-        return moved.unionByName(kept).distinct()
+        m = e.groupBy("v").agg(F.min("u").alias("m")).checkpoint(eager=True)
+        moved = (e.join(m, "v").filter(F.col("u") != F.col("m"))
+                 .select(F.col("u").alias("v"), F.col("m").alias("u")))
+        return moved.unionByName(m.select("v", F.col("m").alias("u"))).distinct()
 
     for _ in range(max_rounds):
-        edges = small_star(large_star(edges)).checkpoint(eager=True)
+        edges = small_star(large_star(edges).checkpoint(eager=True)).checkpoint(eager=True)
         # Not yet a star forest if a node has two parents or a parent has a parent.
-        two_parents = (edges.groupBy("v").agg(F.countDistinct("u").alias("n"))
-                       .filter(F.col("n") > 1).select("v"))
-        chained = edges.join(edges.select(F.col("v").alias("u")).distinct(), "u", "left_semi").select("v")
+        two_parents = (edges.groupBy("v").agg((F.min("u") != F.max("u")).alias("two"))
+                       .filter("two").select("v"))
+        chained = edges.select(F.col("u").alias("v")).distinct().join(edges.select("v"), "v", "left_semi")
         if two_parents.unionByName(chained).isEmpty():
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    roots = edges.select(F.col("u").alias("node_id"), F.col("u").alias("component")).distinct()
+    return edges.select(F.col("v").alias("node_id"), F.col("u").alias("component")).unionByName(roots)
 
-    nodes = graph_nodes(lines)
-    return nodes.join(edges.select(F.col("v").alias("node_id"), F.col("u").alias("component")),
-                      "node_id", "left").select(
+
+def connected_components(lines: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """``(node_id, component)``: component is the smallest node id of its undirected component.
+
+    The lines are parsed once, into their distinct links and the nodes without any.
+    """
+    checkpoint_root(lines.sparkSession)
+    # A node that heads a line without neighbours is linked with itself, so that it is not lost.
+    links = node_links(lines).checkpoint(eager=True)
+    return graph_nodes(links).join(link_components(links, max_rounds), "node_id", "left").select(
         "node_id", F.coalesce(F.col("component"), F.col("node_id")).alias("component"))

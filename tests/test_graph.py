@@ -133,7 +133,7 @@ def _components(edges, nodes):
 def test_connected_components_match_union_find(spark, folder):
     lines = spark.read.parquet(f"{folder}/graph_lines.parquet")
     edges = _edges(spark, folder)
-    nodes = {r.node_id for r in G.graph_nodes(lines).collect()}
+    nodes = {r.node_id for r in G.graph_nodes(G.node_links(lines)).collect()}
     got = dict(tuple(r) for r in G.connected_components(lines).collect())
     assert got == _components(edges, nodes)
 
