@@ -10,10 +10,12 @@ first: those hardly ever agree by chance.  Sets are sketched by size band, and
 pairs that share a cell are verified on their whole shingle sets.
 
 Documents with one shingle set are one node from the start.  A cell's nodes
-are first linked to one of them; once components are known, only pairs between
-different components are left to verify.  So a large group of near copies
-costs a row for each member and cell, not a row for each pair, and no link is
-missed.
+are first linked to the one that shares most cells with others, usually the
+text that the rest are copies of.  Once components are known, only pairs
+between different components are open.  Those are compared by a parity bit
+sketch, block by block, and only pairs whose Hamming distance is within the
+largest allowed difference are verified.  So a group of near copies gives a row
+for each member and cell, not for each pair, and no link is missed.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ from tessera.llm.words import mix, slices, split_words, window_hashes
 from tessera.operators.graph import link_components
 
 SHINGLE_WORDS, PERCENT = 5, 80
+BIT_SKETCH = 1024
+BLOCK_NODES = 2048  # nodes of one cell that are compared with each other in one place
+_PAIRS_AT_ONCE = 1 << 17
 _SLICE_ROWS = 4096  # a document's place in a slice fits in the upper 12 bits of a sort key
 _LOW = np.uint64((1 << 52) - 1)
 
@@ -58,6 +63,12 @@ class ShingleSets:
         total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(self.shingle + np.uint64(7)), dtype=np.uint64)))
         return np.where(self.size > 0, mix(total[self.first[1:]] - total[self.first[:-1]] + self.size.astype(np.uint64)), np.uint64(0))
 
+    def bit_sketches(self) -> list[bytes]:
+        """Each row's shingles, each toggling one of ``BIT_SKETCH`` bits."""
+        place = self.row * BIT_SKETCH + (mix(self.shingle) % np.uint64(BIT_SKETCH)).astype(np.int64)
+        bits = np.bincount(place, minlength=len(self.size) * BIT_SKETCH) & 1
+        return [x.tobytes() for x in np.packbits(bits.astype(bool).reshape(-1, BIT_SKETCH), axis=1)]
+
 
 def _most_apart(size: np.ndarray, percent: int) -> np.ndarray:
     """The largest symmetric difference of a set of this size and one that it links with."""
@@ -110,7 +121,44 @@ def _documents(size: int):
             sets = ShingleSets(part.column("text"), size)
             yield pa.record_batch({"doc_id": part.column("doc_id"), "version": part.column("version"),
                                    "n_shingles": pa.array(sets.size, pa.int64()),
-                                   "node": pa.array(sets.digests().view(np.int64), mask=sets.size == 0)})
+                                   "node": pa.array(sets.digests().view(np.int64), mask=sets.size == 0),
+                                   "bits": pa.array(sets.bit_sketches(), pa.binary())})
+    return run
+
+
+def _within_reach(percent: int):
+    """Pairs of nodes of one sorted group, in different components, whose bit sketches allow a link."""
+
+    def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        group, node, component, size = (rows.column(c).to_numpy() for c in ("group", "node", "component", "size"))
+        bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), np.uint64).reshape(len(node), -1)
+        after = np.searchsorted(group, group, "right") - np.arange(len(group)) - 1
+        upto, at = np.cumsum(after), 0
+        while at < len(group):
+            to = max(at + 1, int(np.searchsorted(upto, upto[at] - after[at] + _PAIRS_AT_ONCE, "right")))
+            count = after[at:to]
+            a = np.repeat(np.arange(at, to), count)
+            b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count)
+            apart = component[a] != component[b]
+            a, b = a[apart], b[apart]
+            distance = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
+            near = distance <= (100 - percent) * (size[a] + size[b]) // (100 + percent)
+            both = np.unique(np.sort(np.stack((node[a[near]], node[b[near]]), axis=1), axis=1), axis=0)
+            if len(both):
+                yield pa.record_batch({"a": pa.array(both[:, 0]), "b": pa.array(both[:, 1])})
+            at = to
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            group = batch.column("group").to_numpy()
+            start = int(np.searchsorted(group, group[-1])) if len(group) else 0
+            if start or (waiting and len(group) and waiting[-1].column("group")[0].as_py() != group[0]):
+                yield from pairs(pa.Table.from_batches([*waiting, batch.slice(0, start)]))
+                waiting = []
+            waiting.append(batch.slice(start))
+        if waiting:
+            yield from pairs(pa.Table.from_batches(waiting))
     return run
 
 
@@ -137,11 +185,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     """
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    nodes = keep(rows.mapInArrow(_documents(shingle_words), "doc_id bigint, version bigint, n_shingles bigint, node bigint"), "shingle-nodes")
+    nodes = keep(rows.mapInArrow(_documents(shingle_words), "doc_id bigint, version bigint, n_shingles bigint, node bigint, bits binary"), "shingle-nodes")
     keys = rows.select("text").mapInArrow(_signatures(shingle_words, percent), "key bigint, node bigint")
-    shared = keep(keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-                  .filter("first < last").select("key", "first"), "shared-cells")
+    shared = keep(keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count(F.lit(1)).alias("n"))
+                  .filter("first < last").select("key", "n"), "shared-cells")
     members = keep(keys.join(shared, "key"), "cell-members")
+    weight = members.groupBy("node").agg(F.sum("n").alias("weight"))
+    leaders = keep(members.join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("first")), "cell-leaders")
 
     chosen = (nodes.join(members.select("node").distinct(), "node")
               .groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "version")).alias("d"))
@@ -154,16 +204,22 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
                       .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
         return keep(with_texts.select("a", "b", "text_a", "text_b").mapInArrow(_verifier(shingle_words, percent), "a bigint, b bigint"), "links")
 
-    links = verified(members.filter("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
+    links = verified(members.join(leaders, "key").filter("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
     component = link_components(links)
     placed = members.join(component.withColumnRenamed("node_id", "node"), "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component"))
+        "key", "node", "n", F.coalesce("component", "node").alias("component"))
     mixed = keep(placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .filter("low < high").select("key"), "mixed-cells")
-    open_ = keep(placed.join(mixed, "key").distinct(), "open-members")
-    a, b = open_.alias("a"), open_.alias("b")
-    across = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")))
-              .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
+    # A cell with many nodes is dealt out as pairs of blocks, so that no task compares them all.
+    blocks = F.ceil(F.col("n") / BLOCK_NODES)
+    mine = F.pmod(F.xxhash64("node"), blocks)
+    sketched = nodes.filter("node IS NOT NULL").groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("bits").alias("bits"))
+    open_ = (placed.join(mixed, "key").distinct()
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+             .withColumn("group", F.xxhash64("key", F.least(mine, "other"), F.greatest(mine, "other")))
+             .join(sketched, "node").select("group", "node", "component", "size", "bits"))
+    across = (open_.repartition("group").sortWithinPartitions("group")
+              .mapInArrow(_within_reach(percent), "a bigint, b bigint").distinct())
     more = verified(across)
     component = link_components(links.unionByName(more))
 
