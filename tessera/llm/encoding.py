@@ -15,8 +15,8 @@ from pathlib import Path
 
 import numpy as np
 
-_PIECES = re.compile(r"(?= \S)")
-_CACHED_PIECES = 1_000_000
+_PIECES = re.compile(r" (?=\S)")
+_CACHED_PIECES, _PIECES_A_TEXT = 1_000_000, 256
 _workers: dict[str, "_Encoder"] = {}
 
 
@@ -58,11 +58,26 @@ class _Encoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self.ids) > _CACHED_PIECES:
             self.ids = {}
-        pieces = [_PIECES.split(text or "") for text in texts]
-        missing = list({p for words in pieces for p in words if p not in self.ids})
-        for at in range(0, len(missing), 4096):
-            some = missing[at:at + 4096]
-            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.ids[piece] = np.array(found.ids, "<u4").tobytes()
-        known = self.ids
-        return [b"".join([known[p] for p in words]) for words in pieces]
+        # Every piece but a text's first follows a space; the cache has such pieces without it.
+        pieces = [(text or "").split(" ") for text in texts]
+        missing = set().union(*(words[1:] for words in pieces)).difference(self.ids)
+        if odd := {piece for piece in missing if not piece or piece[0].isspace()}:
+            pieces = [_PIECES.split(text or "") if odd.intersection(words) else words for text, words in zip(texts, pieces)]
+            missing = set().union(*(words[1:] for words in pieces)).difference(self.ids)
+        self._learn(list(missing))
+        first = [words[0] for words in pieces]
+        begins = [x.ids for x in self.tokenizer.encode_batch_fast(first, add_special_tokens=False)]
+        known = self.ids.__getitem__
+        return [np.array(start, "<u4").tobytes() + b"".join(map(known, words[1:])) for start, words in zip(begins, pieces)]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode pieces many to a text, and tell their ids apart by where in the text each begins."""
+        groups = [pieces[at:at + _PIECES_A_TEXT] for at in range(0, len(pieces), _PIECES_A_TEXT)]
+        for at in range(0, len(groups), 64):
+            some = groups[at:at + 64]
+            texts = ["".join([" " + piece for piece in group]) for group in some]
+            for group, found in zip(some, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
+                begins = np.cumsum([0] + [len(piece) + 1 for piece in group])
+                cuts = (4 * np.searchsorted([start for start, _ in found.offsets], begins)).tolist()
+                ids = np.array(found.ids, "<u4").tobytes()
+                self.ids.update((piece, ids[a:b]) for piece, a, b in zip(group, cuts, cuts[1:]))

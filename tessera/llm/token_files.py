@@ -47,8 +47,9 @@ def write_token_files(docs: DataFrame, model: TokenizerModel, path: str, end_id:
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    sample = (rows.filter(F.length("text") <= SAMPLE_CHARS)
-              .orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_DOCS).collect())
+    hashed = rows.filter(F.length("text") <= SAMPLE_CHARS).withColumn("place", F.xxhash64("doc_id", "text"))
+    chosen = hashed.select("place").orderBy("place").limit(SAMPLE_DOCS).distinct()
+    sample = hashed.join(F.broadcast(chosen), "place").orderBy("place").dropDuplicates(["place"]).select("text").collect()
     end = np.array([end_id], "<u4").tobytes()
     dictionary = train_dictionary([x + end for x in model.encode([r["text"] for r in sample])])
     name = hashlib.sha256(dictionary).hexdigest()
