@@ -170,7 +170,7 @@ def most_connected(lines: DataFrame, names: DataFrame, k: int = 1) -> DataFrame:
     """The ``k`` heads with the most connections (ties to the smaller id), with names."""
     top = connection_counts(lines).orderBy(F.desc("connections"), F.asc("node_id")).limit(k)
     return (
-        one_name_per_node(names).join(F.broadcast(top), "node_id", "right")
+        one_name_per_node(names).join(top, "node_id", "right")
         .select("node_id", "name", "connections")
         .orderBy(F.desc("connections"), F.asc("node_id"))
     )
@@ -237,6 +237,12 @@ FROM (SELECT head, sum(len(nbrs))::BIGINT AS connections FROM lines GROUP BY hea
 """
 
 
+def node_heads(edges: DataFrame) -> DataFrame:
+    """``(node_id, num_heads)``: distinct heads that list each node, most first."""
+    return (edges.distinct().groupBy(F.col("dst").alias("node_id")).agg(F.count(F.lit(1)).alias("num_heads"))
+            .orderBy(F.desc("num_heads"), "node_id"))
+
+
 def node_links(lines: DataFrame) -> DataFrame:
     """Distinct ``(a, b)``: each head with itself and with every neighbour it lists, so no node is missing."""
     valid = valid_lines(lines)

@@ -60,11 +60,11 @@ def popular_items_top_k(ratings: DataFrame, titles: DataFrame, k: int = 10) -> D
     """The ``k`` most-rated items with titles and ``rank`` 1..k; ties go to the smaller id.
 
     The top ``k`` is taken before the catalog join (a distributed
-    take-ordered), so only ``k`` rows meet the catalog, as a broadcast side of
+    take-ordered), so only ``k`` rows meet the catalog, as one side of
     proven size.
     """
     top = item_counts(ratings).orderBy(F.desc("num_ratings"), F.asc("item_id")).limit(k)
-    named = one_title_per_item(titles).join(F.broadcast(top), "item_id", "right")
+    named = one_title_per_item(titles).join(top, "item_id", "right")
     order = Window.orderBy(F.desc("num_ratings"), F.asc("item_id"))
     return named.select(
         F.row_number().over(order).cast("int").alias("rank"),

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import ads
-from tessera.plans.tables import QUARANTINE, read_outcome, table_path, write_checked, write_table
+from tessera.plans import current_table
+from tessera.plans.tables import QUARANTINE, read_outcome, table_path, write_checked
 from tessera.sources.readers import read_video_metrics as _read
 from tessera.workspace import new_output_dir
 
@@ -90,15 +91,16 @@ def video_metrics_quarantine(spark: SparkSession, data_dir: str, out_dir: str |
         "campaign", "site", "device", "channel", "report_hour", "reason")
 
 
-def video_metrics_distinct(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Idempotent load: each distinct report line once with its number of copies, written as a table.
+def video_metrics_distinct(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Load the report into ``table`` and return it: each distinct line once, with its number of copies.
 
-    The table is computed from the input alone, so loading the same input
-    again gives the same table.
+    Loading the same input again changes nothing.  Another delivery adds its
+    new lines, and its repeats of known lines add to their copies.
     """
-    out_dir = out_dir or new_output_dir(spark, "video_metrics_distinct")
-    path = write_table(ads.distinct_report_lines(read_video_metrics(spark, data_dir)), out_dir)
-    return spark.read.parquet(path)
+    table = table or new_output_dir(spark, "video_metrics_distinct")
+    load_id = current_table.input_load_id(spark, "report", table_path(data_dir, "video_metrics"))
+    current_table.write_part(ads.distinct_report_lines(read_video_metrics(spark, data_dir)), table, load_id)
+    return current_table.sum_parts(spark, table, [*ads.DIMENSIONS, *ads.METRICS], ["copies"])
 
 
 def campaign_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

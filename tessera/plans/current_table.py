@@ -6,12 +6,13 @@ Work per load is proportional to the load, not to the table.
 
 Nothing is ever overwritten or deleted.  Every write of a part goes to a fresh
 ``attempt=<id>`` folder, and only after that write has committed is a small
-marker written under ``<table>/_commits``.  Readers take, for each load, one
-committed attempt, so a load applied twice (a re-run job, or a stream batch
-replayed after a failure) leaves the table unchanged, and an attempt that
-failed half-way is never read.
+marker written under ``<table>/_commits``.  Readers take, for each load, the
+newest committed attempt, so a load applied twice (a re-run job, or a stream
+batch replayed after a failure) counts once, a load whose input has grown
+replaces its earlier self, and an attempt that failed half-way is never read.
 
-Streams write one part per micro-batch (``batch-<id>``).  So that reads do not
+Streams write one part per micro-batch (``batch-<stream>-<id>``), so several
+streams, or one started again with a new checkpoint, add up in one table.  So that reads do not
 grow with the number of batches, :func:`compact` folds the batch parts up to
 some id ``K`` into one ``compact-upto-<K>`` part; readers then take the newest
 compact part and only the batch parts after it (partition pruning on the
@@ -22,7 +23,9 @@ never folded, which keeps their re-runs idempotent.
 
 from __future__ import annotations
 
+import hashlib
 import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,15 +39,29 @@ BATCH_PREFIX = "batch-"
 COMPACT_PREFIX = "compact-upto-"
 
 
-def batch_load_id(batch_id: int) -> str:
-    """The load id of a stream micro-batch."""
-    return f"{BATCH_PREFIX}{batch_id:012d}"
+def batch_load_id(batch_id: int, stream: str = "") -> str:
+    """The load id of a micro-batch of ``stream``, an id of letters and digits that its checkpoint keeps."""
+    return f"{_named(BATCH_PREFIX, stream)}{batch_id:012d}"
 
 
-def _number(load_id: str, prefix: str) -> int | None:
-    if load_id.startswith(prefix) and load_id[len(prefix):].isdigit():
-        return int(load_id[len(prefix):])
-    return None
+def input_load_id(spark: SparkSession, name: str, path: str) -> str:
+    """The load id of a batch input: the same for every spelling of its location."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    full = hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
+    return f"{name}-{hashlib.sha256(full.encode()).hexdigest()[:32]}"
+
+
+def _named(prefix: str, stream: str) -> str:
+    return f"{prefix}{stream}-" if stream else prefix
+
+
+_NUMBERED = re.compile(r"(batch-|compact-upto-)(?:([A-Za-z0-9]+)-)?([0-9]{12})")
+
+
+def _number(load_id: str, prefix: str) -> tuple[str, int] | None:
+    """Stream and number of a batch or compact part, None for any other load."""
+    found = _NUMBERED.fullmatch(load_id)
+    return (found[2] or "", int(found[3])) if found and found[1] == prefix else None
 
 
 def write_part(summary: DataFrame, table: str, load_id: str) -> None:
@@ -53,7 +70,7 @@ def write_part(summary: DataFrame, table: str, load_id: str) -> None:
         raise ValueError(f"load id must start with a letter, then letters, digits, '_', '.' or '-': "
                          f"{load_id!r}")
     root = table.rstrip("/")
-    attempt = "a" + uuid.uuid4().hex
+    attempt = f"t{time.time_ns():020d}-{uuid.uuid4().hex}"  # later attempts sort after earlier ones
     summary.write.mode("errorifexists").parquet(f"{root}/load={load_id}/attempt={attempt}")
     marker = summary.sparkSession.range(1).select(F.lit(True).alias("committed"))
     marker.coalesce(1).write.mode("errorifexists").parquet(f"{root}/_commits/load={load_id}/attempt={attempt}")
@@ -63,7 +80,7 @@ _MARKER_PATH = re.compile(r"/load=([^/]+)/attempt=([^/]+)/")
 
 
 def _committed(spark: SparkSession, table: str) -> dict[str, str]:
-    """One committed attempt per load id (the smallest, so every reader picks the same one).
+    """The newest committed attempt per load id.
 
     Taken from the file listing of the commit markers, without running a job.
     """
@@ -73,30 +90,27 @@ def _committed(spark: SparkSession, table: str) -> dict[str, str]:
         found = _MARKER_PATH.search(path)
         if found:
             load_id, attempt = found.groups()
-            if load_id not in chosen or attempt < chosen[load_id]:
+            if load_id not in chosen or attempt > chosen[load_id]:
                 chosen[load_id] = attempt
     return chosen
 
 
-def _current_ids(ids: set[str]) -> tuple[list[str], int | None]:
-    """Load ids a reader should merge, and the batch id the newest compact part covers."""
-    compacted = [n for n in (_number(i, COMPACT_PREFIX) for i in ids) if n is not None]
-    upto = max(compacted) if compacted else None
-    keep = []
+def _current_ids(ids: set[str]) -> list[str]:
+    """Load ids a reader should merge: per stream its newest compact part and the batches after it."""
+    upto: dict[str, int] = {}
+    for stream, number in filter(None, (_number(i, COMPACT_PREFIX) for i in ids)):
+        upto[stream] = max(number, upto.get(stream, -1))
+    keep = [f"{_named(COMPACT_PREFIX, stream)}{number:012d}" for stream, number in upto.items()]
     for load_id in ids:
         batch = _number(load_id, BATCH_PREFIX)
-        if _number(load_id, COMPACT_PREFIX) is not None:
-            continue
-        if batch is None or upto is None or batch > upto:
+        if _number(load_id, COMPACT_PREFIX) is None and (batch is None or batch[1] > upto.get(batch[0], -1)):
             keep.append(load_id)
-    if upto is not None:
-        keep.append(f"{COMPACT_PREFIX}{upto:012d}")
-    return sorted(keep), upto
+    return sorted(keep)
 
 
 def _parts(spark: SparkSession, table: str, load_ids: list[str], chosen: dict[str, str]) -> DataFrame:
-    parts = spark.read.option("basePath", table).parquet(f"{table.rstrip('/')}/load=*/attempt=*")
-    return parts.filter(F.col("attempt").isin([chosen[i] for i in load_ids])).drop("attempt")
+    paths = [f"{table.rstrip('/')}/load={i}/attempt={chosen[i]}" for i in load_ids]
+    return spark.read.option("basePath", table).parquet(*paths).drop("attempt")
 
 
 def read_parts(spark: SparkSession, table: str) -> DataFrame:
@@ -106,12 +120,12 @@ def read_parts(spark: SparkSession, table: str) -> DataFrame:
     compact part are left out.
     """
     chosen = _committed(spark, table)
-    keep, _ = _current_ids(set(chosen))
+    keep = _current_ids(set(chosen))
     return _parts(spark, table, keep, chosen)
 
 
-def compact(spark: SparkSession, table: str, merge) -> str | None:
-    """Fold all current batch parts but the newest into one part; return its load id.
+def compact(spark: SparkSession, table: str, merge, stream: str = "") -> str | None:
+    """Fold all current batch parts of ``stream`` but the newest into one part; return its load id.
 
     ``merge`` turns the union of parts (without ``load``) into one part of the
     same columns, e.g. a grouped sum.  Returns None when there is nothing to
@@ -119,14 +133,14 @@ def compact(spark: SparkSession, table: str, merge) -> str | None:
     has committed, and then it replaces the batch parts it folded.
     """
     chosen = _committed(spark, table)
-    keep, _ = _current_ids(set(chosen))
-    batches = sorted(n for n in (_number(i, BATCH_PREFIX) for i in keep) if n is not None)
+    keep = _current_ids(set(chosen))
+    batches = {i: n[1] for i in keep if (n := _number(i, BATCH_PREFIX)) and n[0] == stream}
     if len(batches) < 2:
         return None
-    new_upto = batches[-2]
-    folded = [i for i in keep if _number(i, COMPACT_PREFIX) is not None
-              or (_number(i, BATCH_PREFIX) is not None and _number(i, BATCH_PREFIX) <= new_upto)]
-    load_id = f"{COMPACT_PREFIX}{new_upto:012d}"
+    new_upto = sorted(batches.values())[-2]
+    folded = [i for i in keep if batches.get(i, new_upto + 1) <= new_upto
+              or (_number(i, COMPACT_PREFIX) or ("-",))[0] == stream]
+    load_id = f"{_named(COMPACT_PREFIX, stream)}{new_upto:012d}"
     write_part(merge(_parts(spark, table, folded, chosen).drop("load")), table, load_id)
     return load_id
 

@@ -72,6 +72,11 @@ def distinct_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.distinct_neighbors(_lines(spark, data_dir))
 
 
+def graph_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct heads list each node, largest first."""
+    return G.node_heads(G.adjacency_edges(_lines(spark, data_dir)))
+
+
 def edge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.edge_weights(_lines(spark, data_dir))
 

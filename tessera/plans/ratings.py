@@ -8,7 +8,6 @@ session's shared checkpoint folder) and return the table as read back.
 from __future__ import annotations
 
 import json
-import zlib
 from collections.abc import Mapping
 from typing import Any
 
@@ -22,7 +21,7 @@ from tessera.workspace import new_output_dir
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_ratings(spark, table_path(data_dir, "ratings"))
+    return read_ratings(spark, table_path(data_dir, "ratings"), file_format="parquet")
 
 
 def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,20 +44,23 @@ def run_popular_items(spark: SparkSession, config: str | Mapping[str, Any]) -> D
     """The configured popular-items batch job.
 
     Configuration keys: ``data_paths.ratings`` and ``data_paths.titles``
-    (locations), optional ``encoding`` (for a delimited catalog), optional
-    ``top_k`` and ``spark_config`` (SQL settings applied to the session, for
-    example ``spark.sql.shuffle.partitions``).  Ratings are read with the fixed
-    schema user, item, rating, time; the catalog is Parquet or a delimited
-    file.  Result order: ``num_ratings`` descending, then ``item_id``.
+    (locations), optional ``format`` of both (``delimited``, the default, or
+    ``parquet``), ``encoding`` (for a delimited catalog), ``top_k`` and
+    ``spark_config`` (SQL settings, for example
+    ``spark.sql.shuffle.partitions``).  The settings hold for this job's own
+    session; the caller's stays as it is.  Ratings are read with the fixed
+    schema user, item, rating, time.  Result order: ``num_ratings`` descending, then ``item_id``.
     """
     conf = load_config(config)
-    for key, value in (conf.get("spark_config") or {}).items():
+    settings = conf.get("spark_config") or {}
+    spark = spark.newSession() if settings else spark
+    for key, value in settings.items():
         spark.conf.set(key, str(value))
     paths = conf["data_paths"]
-    ratings = read_ratings(spark, paths["ratings"])
-    catalog_path = paths["titles"]
-    titles = (read_table(spark, catalog_path) if catalog_path.endswith(".parquet")
-              else read_catalog(spark, catalog_path, conf.get("encoding", "ISO-8859-1")))
+    file_format = conf.get("format", "delimited")
+    ratings = read_ratings(spark, paths["ratings"], file_format=file_format)
+    titles = (read_table(spark, paths["titles"]) if file_format == "parquet"
+              else read_catalog(spark, paths["titles"], conf.get("encoding", "ISO-8859-1")))
     top_k = conf.get("top_k")
     if top_k:
         return R.popular_items_top_k(ratings, titles, int(top_k))
@@ -66,10 +68,10 @@ def run_popular_items(spark: SparkSession, config: str | Mapping[str, Any]) -> D
 
 
 def popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The configured job on the tables of ``data_dir``, with adaptive execution on."""
+    """The configured job on the tables of ``data_dir``."""
     config = {"data_paths": {"ratings": table_path(data_dir, "ratings"),
                              "titles": table_path(data_dir, "titles")},
-              "spark_config": {"spark.sql.adaptive.enabled": "true"}}
+              "format": "parquet"}
     return run_popular_items(spark, config)
 
 
@@ -108,6 +110,14 @@ def similar_items(spark: SparkSession, data_dir: str, anchor: int | None = None,
     return S.similar_items(ratings, _titles(spark, data_dir), anchor, min_score, min_pairs, k)
 
 
+def item_similarity_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The items most similar to each listed anchor, answered from the stored two-direction table."""
+    out_dir = out_dir or new_output_dir(spark, "item_similarity_lookup")
+    item_similarity(spark, data_dir, out_dir)
+    return S.lookup_similar_items(spark.read.parquet(f"{out_dir}/by_item"), _titles(spark, data_dir),
+                                  load(spark, data_dir, "anchor_items"))
+
+
 def similar_items_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The batch recommendation table, written keyed (range-partitioned and sorted) by ``item_id``."""
     out_dir = out_dir or new_output_dir(spark, "similar_items_all")
@@ -162,12 +172,13 @@ def latest_ratings(spark: SparkSession, data_dir: str, table: str | None = None)
     """Upsert the ratings table into the current-ratings table and return the table.
 
     The load id is derived from the input location, so running the job again
-    on the same input replaces its own earlier load and changes nothing.
+    on the same input changes nothing, and on an input that has grown replaces
+    its own earlier load.
     """
     table = table or new_output_dir(spark, "latest_ratings")
     source = table_path(data_dir, "ratings")
-    load_id = f"ratings-{zlib.crc32(source.encode('utf-8')):08x}"
-    current_table.merge_latest_ratings(spark, table, read_ratings(spark, source), load_id)
+    load_id = current_table.input_load_id(spark, "ratings", source)
+    current_table.merge_latest_ratings(spark, table, _ratings(spark, data_dir), load_id)
     return current_table.current_ratings(spark, table)
 
 

@@ -81,14 +81,17 @@ def _delimited(spark: SparkSession, schema: T.StructType, sep: str, **options: s
     return reader
 
 
-def read_ratings(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
+def read_ratings(spark: SparkSession, path: str, sep: str = "\t", file_format: str = "delimited") -> DataFrame:
     """Headerless ratings lines ``user, item, rating, time`` with a fixed schema.
 
     An empty field is NULL, a field that does not parse is NULL, surplus fields
-    are dropped.  Parquet input is read with the same declared columns.
+    are dropped.  With ``file_format="parquet"`` the files' own columns of these
+    names are read, and a missing one is an error.
     """
-    if path.endswith(".parquet"):
-        return spark.read.schema(RATINGS_SCHEMA).parquet(path)
+    if file_format == "parquet":
+        return spark.read.parquet(path).select([F.col(f.name).cast(f.dataType) for f in RATINGS_SCHEMA])
+    if file_format != "delimited":
+        raise ValueError(f"file_format must be 'delimited' or 'parquet': {file_format!r}")
     return _delimited(spark, RATINGS_SCHEMA, sep).csv(path)
 
 

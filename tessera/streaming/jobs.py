@@ -19,6 +19,7 @@ through ``foreachBatch`` as the part of its batch id in a result table (see
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,12 +42,13 @@ from tessera.plans.current_table import (
     write_part,
 )
 
-# Batches between compactions of a result table.
+# Batches between compactions of a result table, and files that one batch takes at most.
 COMPACT_EVERY = 20
+FILES_PER_BATCH = 1000
 
 
 def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
-                max_files_per_trigger: int = 1) -> DataFrame:
+                max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet files landing in ``landing_dir``, oldest first."""
     return (
         spark.readStream.schema(schema)
@@ -55,6 +57,12 @@ def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
     )
 
 
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when its checkpoint was new."""
+    metadata = spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()["value"]
+    return json.loads(metadata)["id"].replace("-", "")
+
+
 def run_into_parts(stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], table: str,
                    checkpoint: str, available_now: bool = True,
                    processing_time: str | None = None,
@@ -68,9 +76,10 @@ def run_into_parts(stream: DataFrame, summarize: Callable[[DataFrame], DataFrame
     folded into one (see :func:`tessera.plans.current_table.compact`).
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_part(summarize(batch), table, batch_load_id(batch_id))
+        stream_id = _stream_id(batch.sparkSession, checkpoint)
+        write_part(summarize(batch), table, batch_load_id(batch_id, stream_id))
         if merge is not None and batch_id > 0 and batch_id % compact_every == 0:
-            compact(batch.sparkSession, table, merge)
+            compact(batch.sparkSession, table, merge, stream_id)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -87,9 +96,9 @@ HOURLY_VALUES = ["impressions", "clicks", "spend"]
 
 
 def start_campaign_hourly(spark: SparkSession, landing_dir: str, schema: T.StructType, table: str,
-                          checkpoint: str, **trigger) -> StreamingQuery:
+                          checkpoint: str, files_per_batch: int = FILES_PER_BATCH, **trigger) -> StreamingQuery:
     """Hourly impressions, clicks and spend per campaign and site from streamed report lines."""
-    return run_into_parts(file_stream(spark, landing_dir, schema), ads.campaign_hourly,
+    return run_into_parts(file_stream(spark, landing_dir, schema, files_per_batch), ads.campaign_hourly,
                           table, checkpoint, merge=sum_merge(HOURLY_KEYS, HOURLY_VALUES), **trigger)
 
 
@@ -100,9 +109,9 @@ def campaign_hourly_table(spark: SparkSession, table: str) -> DataFrame:
 # Rating counts per item -----------------------------------------------------------------
 
 def start_popular_items(spark: SparkSession, landing_dir: str, schema: T.StructType, table: str,
-                        checkpoint: str, **trigger) -> StreamingQuery:
+                        checkpoint: str, files_per_batch: int = FILES_PER_BATCH, **trigger) -> StreamingQuery:
     """Running rating rows per item from streamed ratings."""
-    return run_into_parts(file_stream(spark, landing_dir, schema), item_counts, table, checkpoint,
+    return run_into_parts(file_stream(spark, landing_dir, schema, files_per_batch), item_counts, table, checkpoint,
                           merge=sum_merge(["item_id"], ["num_ratings"]), **trigger)
 
 
@@ -117,9 +126,9 @@ def _batch_word_counts(lines: DataFrame) -> DataFrame:
 
 
 def start_word_count(spark: SparkSession, landing_dir: str, schema: T.StructType, table: str,
-                     checkpoint: str, **trigger) -> StreamingQuery:
+                     checkpoint: str, files_per_batch: int = FILES_PER_BATCH, **trigger) -> StreamingQuery:
     """Running word frequencies from streamed text lines."""
-    return run_into_parts(file_stream(spark, landing_dir, schema), _batch_word_counts, table,
+    return run_into_parts(file_stream(spark, landing_dir, schema, files_per_batch), _batch_word_counts, table,
                           checkpoint, merge=sum_merge(["word"], ["count"]), **trigger)
 
 
@@ -136,9 +145,9 @@ def _batch_hourly_hashtags(posts: DataFrame) -> DataFrame:
 
 
 def start_trending_hashtags(spark: SparkSession, landing_dir: str, schema: T.StructType, table: str,
-                            checkpoint: str, **trigger) -> StreamingQuery:
+                            checkpoint: str, files_per_batch: int = FILES_PER_BATCH, **trigger) -> StreamingQuery:
     """Hashtag mentions per one-hour window of posting time from streamed posts."""
-    return run_into_parts(file_stream(spark, landing_dir, schema), _batch_hourly_hashtags, table,
+    return run_into_parts(file_stream(spark, landing_dir, schema, files_per_batch), _batch_hourly_hashtags, table,
                           checkpoint, merge=sum_merge(["window_start", "hashtag"], ["mentions"]),
                           **trigger)
 
@@ -150,9 +159,9 @@ def trending_hashtags_table(spark: SparkSession, table: str) -> DataFrame:
 # Current ratings ------------------------------------------------------------------------
 
 def start_latest_ratings(spark: SparkSession, landing_dir: str, schema: T.StructType, table: str,
-                         checkpoint: str, **trigger) -> StreamingQuery:
+                         checkpoint: str, files_per_batch: int = FILES_PER_BATCH, **trigger) -> StreamingQuery:
     """Merge streamed ratings into the current-ratings table keyed by (user_id, item_id)."""
-    return run_into_parts(file_stream(spark, landing_dir, schema), latest_summary, table, checkpoint,
+    return run_into_parts(file_stream(spark, landing_dir, schema, files_per_batch), latest_summary, table, checkpoint,
                           merge=latest_merge, **trigger)
 
 

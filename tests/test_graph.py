@@ -173,3 +173,15 @@ def test_random_graphs_match_plain_searches(spark):
         source = int(lines[0].split()[0])
         assert dict(tuple(r) for r in G.bfs_distances(df, source, 3).collect()) == _bfs(edges, source, 3)
         assert dict(tuple(r) for r in G.connected_components(df).collect()) == _components(edges, nodes)
+
+
+def test_a_line_break_within_a_token_is_no_digit(spark):
+    lines = spark.createDataFrame([("1 2 3\r",), ("1 2\n",), ("4 5",)], "value string")
+    assert [tuple(r) for r in G.adjacency_edges(lines).collect()] == [(4, 5)]
+    assert G.quarantined_lines(lines).count() == 2
+
+
+def test_hubs_and_searches_without_depth(spark):
+    lines = spark.createDataFrame([("1 2 2 3",), ("4 2",), ("2 2",)], "value string")
+    assert [tuple(r) for r in G.node_heads(G.adjacency_edges(lines)).collect()] == [(2, 3), (3, 1)]
+    assert G.separation(lines, 1, 2, max_depth=0).count() == 0

@@ -55,12 +55,12 @@ def test_quarantine_matches_sql(spark, folder):
 
 def test_popular_items_counts_every_row_of_a_user(spark):
     ratings = spark.createDataFrame(
-        [(1, 1, 5, 100), (1, 1, 4, 200), (2, 2, 3, 300), (3, 1, 5, 400)], RATINGS_DDL)
+        [(8, 40, 2, 7), (8, 40, 1, 9), (8, 41, 5, 7), (9, 40, 3, 8)], RATINGS_DDL)
     titles = spark.createDataFrame(
-        [(1, "Toy Story (1995)"), (2, "GoldenEye (1995)"), (3, "Four Rooms (1995)")],
+        [(40, "Harbour"), (41, "The Kite"), (42, "Unseen")],
         "item_id long, title string")
     rows = [tuple(r) for r in R.popular_items(ratings, titles).collect()]
-    assert rows == [(1, 3, "Toy Story (1995)"), (2, 1, "GoldenEye (1995)")]
+    assert rows == [(40, 3, "Harbour"), (41, 1, "The Kite")]
 
 
 def test_popular_items_duplicate_catalog_ids_never_multiply(spark):

@@ -76,9 +76,9 @@ def test_configured_popular_items_job_from_files(spark, tmp_path):
 
     from tessera.plans.ratings import run_popular_items
 
-    ratings_dir = _write(tmp_path / "ml" / "u.data", b"1\t1\t5\t100\n1\t1\t4\t200\n2\t2\t3\t300\n3\t1\t5\t400\n")
+    ratings_dir = _write(tmp_path / "ml" / "u.data", b"8\t40\t2\t7\n8\t40\t1\t9\n8\t41\t5\t7\n9\t40\t3\t8\n")
     catalog_dir = _write(tmp_path / "cat" / "u.item",
-                         "1|Toy Story (1995)|01-Jan-1995|x\n2|Café (1995)|01-Jan-1995|x\n3|Four Rooms (1995)||x\n"
+                         "40|Harbour|2001|x\n41|Café|2002|x\n42|Unseen||x\n"
                          .encode("iso-8859-1"))
     config = tmp_path / "job.json"
     config.write_text(json.dumps({
@@ -86,10 +86,15 @@ def test_configured_popular_items_job_from_files(spark, tmp_path):
         "encoding": "ISO-8859-1",
         "spark_config": {"spark.sql.shuffle.partitions": "4"},
     }))
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    try:
-        rows = [tuple(r) for r in run_popular_items(spark, str(config)).collect()]
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-    assert rows == [(1, 3, "Toy Story (1995)"), (2, 1, "Café (1995)")]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    result = run_popular_items(spark, str(config))
+    assert result.sparkSession.conf.get("spark.sql.shuffle.partitions") == "4"
+    rows = [tuple(r) for r in result.collect()]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert rows == [(40, 3, "Harbour"), (41, 1, "Café")]
+
+
+def test_ratings_format_is_a_setting(spark, tmp_path):
+    path = str(tmp_path / "ratings_table")
+    spark.createDataFrame([(8, 40, 2, 7)], readers.RATINGS_SCHEMA).write.parquet(path)
+    assert [tuple(r) for r in readers.read_ratings(spark, path, file_format="parquet").collect()] == [(8, 40, 2, 7)]

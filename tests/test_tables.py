@@ -110,3 +110,36 @@ def test_quarantine_jobs_write_clean_and_failing_rows(spark, data_root, tmp_path
     edges = graph.graph_edges_written(spark, str(tmp_path / "gl"))
     assert edges.exceptAll(G.adjacency_edges(lines)).count() == 0
     assert edges.count() == G.adjacency_edges(lines).count()
+
+
+def test_latest_ratings_follow_an_input_that_grows(spark, tmp_path):
+    from tessera.plans.ratings import latest_ratings as job
+
+    folder, table = str(tmp_path / "in"), str(tmp_path / "current")
+    path = f"{folder}/ratings.parquet"
+    for row in ((1, 1, 3, 10), (2, 1, 4, 11), (3, 1, 5, 12)):
+        spark.createDataFrame([row], RATINGS_DDL).write.mode("append").parquet(path)
+        rows = job(spark, folder, table).collect()
+        assert {r.user_id for r in rows} == set(range(1, row[0] + 1))
+    # Another spelling of the same location is the same load.
+    assert {r.num_versions for r in job(spark, f"file:{folder}", table).collect()} == {1}
+
+
+def test_streams_into_one_table_add_up(spark, tmp_path):
+    table = str(tmp_path / "streams")
+    for stream in ("a1", "b2"):
+        current_table.write_part(spark.createDataFrame([("k", 1)], "k string, n long"), table,
+                                 current_table.batch_load_id(0, stream))
+    assert [tuple(r) for r in current_table.sum_parts(spark, table, ["k"], ["n"]).collect()] == [("k", 2)]
+
+
+def test_report_loads_repeat_and_overlap(spark, data_root, tmp_path):
+    from tessera.plans.ads import video_metrics_distinct
+
+    first, second, table = str(data_root / "odd"), str(tmp_path / "again"), str(tmp_path / "report")
+    report = spark.read.parquet(f"{first}/video_metrics.parquet")
+    once = video_metrics_distinct(spark, first, table).collect()
+    assert sorted(map(str, once)) == sorted(map(str, video_metrics_distinct(spark, first, table).collect()))
+    report.limit(5).write.parquet(f"{second}/video_metrics.parquet")
+    both = video_metrics_distinct(spark, second, table).collect()
+    assert len(both) == len(once) and sum(r.copies for r in both) == report.count() + 5
