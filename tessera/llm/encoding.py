@@ -2,7 +2,9 @@
 
 The supported models (byte-level BPE and BPE with word ends) begin a new
 piece at every space that a visible character follows, so a text's ids are
-the ids of its pieces in order, special strings included.
+the ids of its pieces in order, special strings included.  They also part
+punctuation from the letter or digit before it, so a word's ids serve with any
+punctuation after it.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ import numpy as np
 
 _PIECES = re.compile(r" (?=\S)")
 _CACHED_PIECES, _PIECES_A_TEXT = 1_000_000, 256
+# Marks that may end a word; the brackets, bars and underscores of special strings are not among them.
+_END_MARKS = "!\"#$%&()*+,-./:;=?@"
 _workers: dict[str, "_Encoder"] = {}
 
 
@@ -54,23 +58,38 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.ids: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self.ids) > _CACHED_PIECES:
-            self.ids = {}
+            self.ids, self.marks = {}, {}
         # Every piece but a text's first follows a space; the cache has such pieces without it.
         pieces = [(text or "").split(" ") for text in texts]
         missing = set().union(*(words[1:] for words in pieces)).difference(self.ids)
         if odd := {piece for piece in missing if not piece or piece[0].isspace()}:
             pieces = [_PIECES.split(text or "") if odd.intersection(words) else words for text, words in zip(texts, pieces)]
             missing = set().union(*(words[1:] for words in pieces)).difference(self.ids)
-        self._learn(list(missing))
+        self._learn(missing)
         first = [words[0] for words in pieces]
         begins = [x.ids for x in self.tokenizer.encode_batch_fast(first, add_special_tokens=False)]
         known = self.ids.__getitem__
         return [np.array(start, "<u4").tobytes() + b"".join(map(known, words[1:])) for start, words in zip(begins, pieces)]
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, pieces: set[str]) -> None:
+        """Add the ids of new pieces: of each word once, whatever marks end it."""
+        marked = []
+        for piece in pieces:
+            word = piece.rstrip(_END_MARKS)
+            if len(word) < len(piece) and word and word[-1].isalnum():
+                marked.append((piece, word, piece[len(word):]))
+        words = pieces.difference([piece for piece, _, _ in marked]).union([word for _, word, _ in marked])
+        self._encode_pieces(list(words.difference(self.ids)))
+        for marks in {marks for _, _, marks in marked}.difference(self.marks):
+            alone, followed = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("a", "a" + marks))
+            self.marks[marks] = np.array(followed[len(alone):], "<u4").tobytes()
+        self.ids.update([(piece, self.ids[word] + self.marks[marks]) for piece, word, marks in marked])
+
+    def _encode_pieces(self, pieces: list[str]) -> None:
         """Encode pieces many to a text, and tell their ids apart by where in the text each begins."""
         groups = [pieces[at:at + _PIECES_A_TEXT] for at in range(0, len(pieces), _PIECES_A_TEXT)]
         for at in range(0, len(groups), 64):
