@@ -178,20 +178,19 @@ FROM video_metrics GROUP BY ROLLUP (campaign, site, device)
 def site_share(df: DataFrame) -> DataFrame:
     """Each site's lines, impressions and spend, and its share of the all-site totals.
 
-    The totals are one uncorrelated scalar subquery over the per-site rows,
-    evaluated once; no join or single-partition window is involved.
+    The totals are a scalar subquery over all columns of the per-site rows, so
+    Spark reuses their shuffle and reads the table once.
     """
     per_site = df.groupBy("site").agg(
         F.count(F.lit(1)).alias("num_lines"),
         F.sum("impressions").alias("impressions"),
         F.sum(F.col("actualized_spend").cast("double")).alias("spend"),
     )
-    total_impressions = per_site.agg(F.sum("impressions")).scalar()
-    total_spend = per_site.agg(F.sum("spend")).scalar()
+    totals = per_site.agg(F.struct(*(F.sum(c).alias(c) for c in ("num_lines", "impressions", "spend")))).scalar()
     return per_site.select(
         "site", "num_lines", "impressions", "spend",
-        safe_ratio(F.col("impressions"), total_impressions).alias("impression_share"),
-        safe_ratio(F.col("spend"), total_spend).alias("spend_share"),
+        safe_ratio(F.col("impressions"), totals["impressions"]).alias("impression_share"),
+        safe_ratio(F.col("spend"), totals["spend"]).alias("spend_share"),
     )
 
 

@@ -8,9 +8,6 @@ one partial row per task.  Whole texts are processed, whatever their length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -178,50 +175,15 @@ GROUP BY text HAVING count(DISTINCT post_id) >= 2
 """
 
 
-def _misra_gries_partition(k: int):
-    """Per-partition Misra-Gries summary with at most ``k`` counters.
+def approx_hashtag_counts(posts: DataFrame, tracked: int = 50_000, per: int = 1000) -> DataFrame:
+    """Hashtags with more than one in ``per`` mentions, counted in one pass with bounded memory.
 
-    Each Arrow batch is counted, merged into the counters, and when more than
-    ``k`` remain, the (k+1)-th largest count is subtracted from all and the
-    non-positive ones dropped.  Emits the counters plus one row (NULL tag)
-    carrying the partition's row count and total subtraction, the bound on
-    how much any counter under-counts.
-    """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        cut = 0
-        for batch in batches:
-            rows += len(batch)
-            counts = batch["hashtag"].value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                threshold = int(counters.nlargest(k + 1).iloc[-1])
-                cut += threshold
-                counters = counters[counters > threshold] - threshold
-        out = pd.DataFrame({"hashtag": counters.index.astype(object), "cnt": counters.values,
-                            "rows": 0, "cut": 0})
-        total = pd.DataFrame({"hashtag": [None], "cnt": [0], "rows": [rows], "cut": [cut]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return run
-
-
-def approx_hashtag_counts(posts: DataFrame, k: int = 2000, support: float = 0.001) -> DataFrame:
-    """Frequent hashtags with over-estimated counts, using bounded memory per task.
-
-    Every task keeps a Misra-Gries summary of at most ``k`` counters
-    (Agarwal et al., "Mergeable Summaries", PODS 2012); summaries are merged by
-    a grouped sum.  With N tag mentions and Δ the total subtraction (Δ <= N /
-    (k + 1)), ``approx_mentions = counter + Δ`` lies in [exact, exact + Δ].
-    Reported are the tags with ``approx_mentions > support * N``: with the
-    default k this reports every tag above N/1000, none below N/2000.
+    Spark's frequent-items sketch keeps about ``tracked`` tags per task.  Its
+    estimates are never below the exact count, and above it by at most
+    ``3.5 / tracked`` of all mentions.  Every tag above the threshold is
+    reported; fewer than ``2 * per`` tags can have an estimate above it.
     """
-    summaries = extract_hashtags(posts).select("hashtag").mapInPandas(
-        _misra_gries_partition(k), "hashtag string, cnt long, rows long, cut long")
-    totals = summaries.agg(F.struct(F.sum("rows").alias("n"), F.sum("cut").alias("cut"))).scalar()
-    n, cut = totals["n"], totals["cut"]
-    merged = summaries.filter(F.col("hashtag").isNotNull()).groupBy("hashtag").agg(
-        F.sum("cnt").alias("cnt"))
-    return merged.select("hashtag", (F.col("cnt") + cut).cast("bigint").alias("approx_mentions")).filter(
-        F.col("approx_mentions") > n * F.lit(support))
+    sketch = extract_hashtags(posts).agg(F.call_function("approx_top_k", "hashtag", F.lit(2 * per), F.lit(tracked)).alias("top"),
+                                         F.count(F.lit(1)).alias("n"))
+    return (sketch.select("n", F.inline("top")).filter(F.col("count") * per > F.col("n"))
+            .select(F.col("item").alias("hashtag"), F.col("count").alias("approx_mentions")))

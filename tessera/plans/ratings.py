@@ -183,5 +183,5 @@ def latest_ratings(spark: SparkSession, data_dir: str, table: str | None = None)
 
 
 def rating_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out predictions of an ALS factor model trained on the current ratings."""
-    return factors.rating_predictions(_ratings(spark, data_dir))
+    """Each user's best unrated items, by a factor model of all current ratings."""
+    return factors.recommend_items(_ratings(spark, data_dir))

@@ -52,10 +52,16 @@ def test_scans_read_only_needed_columns(tables):
     assert "ReadSchema: struct<item_id:bigint,title:string>" in plan
 
 
-def test_hot_users_are_shuffled_by_user_and_salt(tables):
+def test_hot_users_are_shuffled_in_blocks(tables):
     plan = _plan(similarity.item_similarity(tables["ratings"], hot_user_rows=3))
-    assert "hashpartitioning(a_user_id" in plan and "a_salt" in plan
-    assert "hashpartitioning(b_user_id" in plan and "b_salt" in plan
+    assert "hashpartitioning(a_user_id" in plan and "a_left" in plan and "a_right" in plan
+    assert "hashpartitioning(b_user_id" in plan and "b_left" in plan and "b_right" in plan
+
+
+def test_site_shares_read_the_table_once(tables):
+    shares = ads.site_share(tables["video_metrics"])
+    shares.collect()
+    assert "ReusedExchange" in _plan(shares)
 
 
 def test_partition_keeping_cache_is_not_shuffled_again(spark, tables):

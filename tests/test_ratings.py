@@ -196,6 +196,23 @@ def test_rating_model_handles_64_bit_ids(spark, sf_dir):
     assert factors.rmse(predictions) < factors.rmse(predictions.withColumn("prediction", F.lit(mean)))
 
 
+def test_recommendations_are_unrated_and_ranked(spark, data_root):
+    from tessera.operators import factors
+    ratings = _load(spark, str(data_root / "sf0.001"), "ratings")
+    valid = factors.training_ratings(ratings)
+    rated = {(r.user_id, r.item_id) for r in valid.collect()}
+    items = {item for _, item in rated}
+    per_user = {}
+    for r in factors.recommend_items(ratings, k=10).orderBy("user_id", "rank").collect():
+        per_user.setdefault(r.user_id, []).append(r)
+    assert set(per_user) == {user for user, _ in rated if sum((user, i) in rated for i in items) < len(items)}
+    for user, rows in per_user.items():
+        unrated = sum((user, i) not in rated for i in items)
+        assert [r["rank"] for r in rows] == list(range(1, min(10, unrated) + 1))
+        assert not rated & {(user, r.item_id) for r in rows}
+        assert [r.prediction for r in rows] == sorted((r.prediction for r in rows), reverse=True)
+
+
 def test_kept_similarity_table_serves_anchor_lookups(spark, sf_dir, tmp_path):
     from tessera.plans import ratings as jobs
     out_dir = str(tmp_path / "similarity")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import text as X
 from tests.conftest import assert_same_rows, duckdb_frame
@@ -71,17 +72,23 @@ def test_approx_distinct_words_within_three_percent(spark, folder):
     assert abs(approx - exact) <= 0.03 * exact
 
 
-@pytest.mark.parametrize("k", [2000, 50])
-def test_approx_hashtag_counts_bounds(spark, folder, k):
-    posts = spark.read.parquet(f"{folder}/posts.parquet").repartition(4)
-    exact = {r.hashtag: r.mentions for r in duckdb_frame(X.HASHTAG_COUNTS_SQL, folder).itertuples()}
+def _assert_frequent(got: dict[str, int], exact: dict[str, int]) -> None:
     n = sum(exact.values())
-    got = {r.hashtag: r.approx_mentions for r in X.approx_hashtag_counts(posts, k=k).collect()}
-    slack = n / (k + 1)
-    for tag, count in exact.items():
-        if count > n / 1000 + slack * (k < 2000):
-            assert tag in got
+    assert {tag for tag, count in exact.items() if count > n / 1000} <= set(got)
     for tag, approx in got.items():
-        assert exact[tag] <= approx <= exact[tag] + slack
-        if k >= 2000:
-            assert exact[tag] >= n / 2000
+        assert exact[tag] >= n / 2000 and exact[tag] <= approx <= exact[tag] + n / 2000
+
+
+def test_approx_hashtag_counts_bounds(spark, folder):
+    posts = spark.read.parquet(f"{folder}/posts.parquet").repartition(4)
+    exact = {r.hashtag: r.mentions for r in duckdb_frame(X.HASHTAG_COUNTS_SQL, folder).itertuples()}
+    _assert_frequent({r.hashtag: r.approx_mentions for r in X.approx_hashtag_counts(posts).collect()}, exact)
+
+
+def test_approx_hashtag_counts_with_more_tags_than_the_sketch_tracks(spark):
+    # Made-up posts: 300,000 tags used once among 40 used 100 to 4,000 times.
+    often = spark.range(1, 41).select(F.explode(F.sequence(F.lit(1), F.col("id") * 100)), F.concat(F.lit("#often"), "id"))
+    posts = often.toDF("at", "text").select("text").union(spark.range(300_000).select(F.concat(F.lit("#once"), "id")))
+    exact = {f"#often{i}": 100 * i for i in range(1, 41)} | {f"#once{i}": 1 for i in range(300_000)}
+    got = {r.hashtag: r.approx_mentions for r in X.approx_hashtag_counts(posts.withColumn("post_id", F.lit(1)).repartition(6)).collect()}
+    _assert_frequent(got, exact)
