@@ -77,7 +77,7 @@ def _most_apart(size: np.ndarray, percent: int) -> np.ndarray:
 
 def _sketch_keys(sets: ShingleSets, rows: np.ndarray, band: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and key of the leading cells of each of ``rows``, sketched as the sets of ``band`` (sizes from 2^band)."""
-    cells = (1 << band) // 2 + 1
+    cells = np.maximum((1 << band) // 2, _most_apart(2 << band, percent)) + 1
     start = np.cumsum(cells) - cells
     length = sets.size[rows]
     item = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length - sets.first[rows], length)
@@ -97,32 +97,30 @@ def _sketch_keys(sets: ShingleSets, rows: np.ndarray, band: np.ndarray, percent:
     return rows[owner[leading]], value[order[leading]]
 
 
-def _signatures(size: int, percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, rows=_SLICE_ROWS):
-            sets = ShingleSets(part.column("text"), size)
-            node = sets.digests()
-            _, rows = np.unique(node, return_index=True)
-            # With no difference allowed, only equal sets link, and those are one node already.
-            rows = rows[_most_apart(sets.size[rows], percent) > 0]
-            if not len(rows):
-                continue
-            band = np.frexp(sets.size[rows])[1].astype(np.int64) - 1
-            upper = sets.size[rows] * 100 // percent >= 2 << band  # may link with a set of the next band
-            for some, at in ((rows, band), (rows[upper], band[upper] + 1)):
-                row, key = _sketch_keys(sets, some, at, percent)
-                yield pa.record_batch({"key": pa.array(key.view(np.int64)), "node": pa.array(node[row].view(np.int64))})
-    return run
+def _shared_cell_keys(sets: ShingleSets, node: np.ndarray, percent: int) -> pa.Array:
+    """For the first row of each set, the keys that any set that it links with shares at least one of; NULL for the others."""
+    _, rows = np.unique(node, return_index=True)
+    # With no difference allowed, only equal sets link, and those are one node already.
+    rows = rows[_most_apart(sets.size[rows], percent) > 0]
+    band = np.frexp(sets.size[rows])[1].astype(np.int64) - 1
+    upper = sets.size[rows] * 100 // percent >= 2 << band  # may link with a set of the next band
+    found = [_sketch_keys(sets, some, at, percent) for some, at in ((rows, band), (rows[upper], band[upper] + 1)) if len(some)]
+    row, key = (np.concatenate([f[k] for f in found]) for k in (0, 1)) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
+    count = np.bincount(row, minlength=len(node))
+    offsets = np.concatenate(([0], np.cumsum(count))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(key[np.argsort(row, kind="stable")].view(np.int64)), mask=pa.array(count == 0))
 
 
-def _documents(size: int):
+def _documents(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, rows=_SLICE_ROWS):
             sets = ShingleSets(part.column("text"), size)
+            node = sets.digests()
             yield pa.record_batch({"doc_id": part.column("doc_id"), "version": part.column("version"),
                                    "n_shingles": pa.array(sets.size, pa.int64()),
-                                   "node": pa.array(sets.digests().view(np.int64), mask=sets.size == 0),
-                                   "bits": pa.array(sets.bit_sketches(), pa.binary())})
+                                   "node": pa.array(node.view(np.int64), mask=sets.size == 0),
+                                   "bits": pa.array(sets.bit_sketches(), pa.binary()),
+                                   "keys": _shared_cell_keys(sets, node, percent)})
     return run
 
 
@@ -181,12 +179,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     shared shingles are at least ``percent`` of those that either has.  The
     component is the smallest ``doc_id`` reachable by links.  Documents without
     words (NULL texts too) link with nothing; a NULL id stays out of the
-    smallest ids unless a component has no other.
+    smallest ids unless a component has no other.  ``percent`` is above 50.
     """
+    if percent <= 50:
+        raise ValueError(f"sets are sketched for similarities above 50 percent, not {percent}")
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    nodes = keep(rows.mapInArrow(_documents(shingle_words), "doc_id bigint, version bigint, n_shingles bigint, node bigint, bits binary"), "shingle-nodes")
-    keys = rows.select("text").mapInArrow(_signatures(shingle_words, percent), "key bigint, node bigint")
+    nodes = keep(rows.mapInArrow(_documents(shingle_words, percent), "doc_id bigint, version bigint, n_shingles bigint, "
+                                 "node bigint, bits binary, keys array<bigint>"), "shingle-nodes")
+    keys = nodes.select(F.explode("keys").alias("key"), "node")
     shared = keep(keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count(F.lit(1)).alias("n"))
                   .filter("first < last").select("key", "n"), "shared-cells")
     members = keep(keys.join(shared, "key"), "cell-members")
