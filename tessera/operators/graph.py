@@ -287,34 +287,38 @@ FROM w
 """
 
 
-# Fan-out of each node's edges over tasks in the searches (see _distinct_edges).
-EDGE_FANOUT = 16
+PART_EDGES = 100_000  # edge entries of one node that the searches keep in one partition
 
 
-def _distinct_edges(lines: DataFrame, fanout: int = EDGE_FANOUT) -> DataFrame:
-    """Distinct directed edges with a ``salt`` in [0, fanout), hash-partitioned by ``(src, salt)``.
+def _split_edges(lines: DataFrame, part_edges: int) -> tuple[DataFrame, DataFrame]:
+    """Distinct directed edges partitioned by ``(src, part)``, and ``(node_id, parts)`` of the hubs.
 
-    The salt is a hash of ``dst``, so the edges of a hub node spread over up to
-    ``fanout`` partitions instead of sitting in one task.  One shuffle serves
-    both the de-duplication (inside each partition) and every later frontier
-    join on ``(src, salt)``: persisted this way, only the frontier moves in each
-    round (copied once per salt), never the edge set.
+    A node with up to ``part_edges`` entries has one part; a hub has as many as
+    its entries need, and its edges are dealt to them by a hash of ``dst``.  One
+    shuffle serves both the de-duplication (inside each partition) and every
+    later frontier join on ``(src, part)``: persisted this way, only the
+    frontier moves in each round, and only its hubs are copied.
     """
-    salted = adjacency_edges(lines).withColumn(
-        "salt", F.pmod(F.xxhash64("dst"), F.lit(fanout)).cast("int"))
-    return salted.repartition("src", "salt").distinct()
+    checkpoint_root(lines.sparkSession)
+    hubs = (connection_counts(lines).filter(F.col("connections") > part_edges)
+            .select("node_id", F.ceil(F.col("connections") / part_edges).cast("int").alias("parts")).checkpoint())
+    edges = adjacency_edges(lines).join(hubs.withColumnRenamed("node_id", "src"), "src", "left").select(
+        "src", "dst", F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1))).cast("int").alias("part"))
+    return edges.repartition("src", "part").distinct(), hubs
 
 
-def _expand(frontier: DataFrame, edges: DataFrame, fanout: int = EDGE_FANOUT) -> DataFrame:
-    """Distinct ``node_id`` one hop beyond ``frontier`` along salted ``edges``."""
-    copies = frontier.select("node_id", F.explode(F.sequence(F.lit(0), F.lit(fanout - 1))).alias("salt"))
+def _expand(frontier: DataFrame, edges: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Distinct ``node_id`` one hop beyond ``frontier``, whose hubs are copied once for each of their parts."""
+    copies = frontier.join(hubs, "node_id", "left").select(
+        "node_id", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part"))
     return (
-        copies.join(edges, (copies["node_id"] == edges["src"]) & (copies["salt"] == edges["salt"]))
+        copies.join(edges, (copies["node_id"] == edges["src"]) & (copies["part"] == edges["part"]))
         .select(F.col("dst").alias("node_id")).distinct()
     )
 
 
-def _bfs_levels(edges: DataFrame, source: int, max_depth: int) -> Iterator[tuple[int, DataFrame, DataFrame]]:
+def _bfs_levels(edges: DataFrame, hubs: DataFrame, source: int,
+                max_depth: int) -> Iterator[tuple[int, DataFrame, DataFrame]]:
     """Yield ``(depth, frontier, visited)`` for depth 0, 1, ... up to ``max_depth``.
 
     ``frontier`` holds the nodes first reached at ``depth``; ``visited`` all
@@ -334,7 +338,7 @@ def _bfs_levels(edges: DataFrame, source: int, max_depth: int) -> Iterator[tuple
         visited = levels[0]
         for level in levels[1:]:
             visited = visited.unionByName(level)
-        reached = _expand(frontier, edges).join(visited, "node_id", "left_anti").checkpoint(eager=True)
+        reached = _expand(frontier, edges, hubs).join(visited, "node_id", "left_anti").checkpoint(eager=True)
         if reached.isEmpty():
             return
         levels.append(reached.select("node_id", F.lit(depth).alias("distance")))
@@ -342,16 +346,17 @@ def _bfs_levels(edges: DataFrame, source: int, max_depth: int) -> Iterator[tuple
         yield depth, frontier, visited.unionByName(levels[-1])
 
 
-def bfs_distances(lines: DataFrame, source: int, max_depth: int = 10) -> DataFrame:
+def bfs_distances(lines: DataFrame, source: int, max_depth: int = 10, part_edges: int = PART_EDGES) -> DataFrame:
     """Shortest directed hop count from ``source`` to every node within ``max_depth`` hops.
 
     The source has distance 0 whether or not it heads a line; repeated edges do
     not change distances.
     """
-    edges = persist_partitioned(_distinct_edges(lines))
+    edges, hubs = _split_edges(lines, part_edges)
+    edges = persist_partitioned(edges)
     try:
         visited = None
-        for _, _, visited in _bfs_levels(edges, source, max_depth):
+        for _, _, visited in _bfs_levels(edges, hubs, source, max_depth):
             pass
     finally:
         # Every level is checkpointed, so the result no longer needs the cached edges.
@@ -387,7 +392,8 @@ FROM dist d WHERE d.node_id = 150 AND d.distance >= 1
 """
 
 
-def separation(lines: DataFrame, source: int, target: int, max_depth: int = 10) -> DataFrame:
+def separation(lines: DataFrame, source: int, target: int, max_depth: int = 10,
+               part_edges: int = PART_EDGES) -> DataFrame:
     """Degrees of separation from ``source`` to ``target`` and how many edge entries reach it.
 
     Rounds expand the search one level at a time and stop in the first round
@@ -404,10 +410,11 @@ def separation(lines: DataFrame, source: int, target: int, max_depth: int = 10)
         return spark.createDataFrame([], schema)
     into_target = adjacency_edges(lines).filter(F.col("dst") == target).groupBy("src").agg(
         F.count(F.lit(1)).alias("entries")).persist()
-    edges = persist_partitioned(_distinct_edges(lines))
+    edges, hubs = _split_edges(lines, part_edges)
+    edges = persist_partitioned(edges)
     found = None
     try:
-        for depth, frontier, _ in _bfs_levels(edges, source, max_depth - 1):
+        for depth, frontier, _ in _bfs_levels(edges, hubs, source, max_depth - 1):
             hits = frontier.join(into_target, frontier["node_id"] == into_target["src"]).agg(
                 F.sum("entries").alias("directions")).first()
             if hits["directions"]:

@@ -84,6 +84,16 @@ def test_bfs_matches_plain_search(spark, folder):
         assert got == _bfs(_edges(spark, folder), 1, max_depth)
 
 
+def test_searches_through_split_hubs(spark):
+    lines = _lines(spark, [" ".join(map(str, [1, *range(2, 42)])), "1 2 3", "41 50 51 52", "50 1"])
+    edges, hubs = G._split_edges(lines, part_edges=10)
+    assert [tuple(r) for r in hubs.collect()] == [(1, 5)]
+    assert {(r.src, r.part) for r in edges.collect()} == {(1, k) for k in range(5)} | {(41, 0), (50, 0)}
+    want = {1: 0} | dict.fromkeys(range(2, 42), 1) | dict.fromkeys((50, 51, 52), 2)
+    assert dict(tuple(r) for r in G.bfs_distances(lines, 1, part_edges=10).collect()) == want
+    assert [tuple(r) for r in G.separation(lines, 50, 3, part_edges=10).collect()] == [(50, 3, 2, 2)]
+
+
 def test_hand_bfs_and_separation(spark):
     lines = _lines(spark, LINES)
     got = dict(tuple(r) for r in G.bfs_distances(lines, 1).collect())

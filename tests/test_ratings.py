@@ -141,6 +141,18 @@ def test_similar_items_all_ranks(spark, folder):
         assert keys == sorted(keys)
 
 
+def test_items_without_enough_raters_change_no_recommendation(spark, folder):
+    ratings = _load(spark, folder, "ratings")
+    for min_pairs in (2, 8):
+        fewer = S.ratings_of_supported_items(ratings, min_pairs)
+        assert_same_rows(S.similar_items_all(S.item_similarity(fewer), 0.5, min_pairs),
+                         S.similar_items_all(S.item_similarity(ratings), 0.5, min_pairs).toPandas())
+    # Three ratings of item 1 and two of item 2 by one user make six pairs; item 3 has three at most.
+    rows = [(1, 1, 5)] * 3 + [(1, 2, 4)] * 2 + [(1, 3, 4), (1, 4, None)]
+    few = spark.createDataFrame(rows, "user_id long, item_id long, rating int")
+    assert {r.item_id for r in S.ratings_of_supported_items(few, 5).collect()} == {1, 2}
+
+
 def test_approx_distinct_raters_within_bounds(spark, folder):
     got = {r.item_id: r.approx_users for r in R.approx_distinct_raters(_load(spark, folder, "ratings")).collect()}
     exact = duckdb_frame("SELECT item_id, count(DISTINCT user_id) AS n FROM ratings GROUP BY item_id", folder)
