@@ -1,4 +1,4 @@
-"""Credentials in texts, with weak candidates kept only where their other parts are near."""
+"""Credentials in texts, with weak candidates kept only where another part is near."""
 
 from __future__ import annotations
 
@@ -48,8 +48,8 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     ``rank`` indexes ``KINDS``.  Assignments, access keys and long hexadecimal
     runs are always reported.  Key identifiers of other shapes, bare secrets
     and service addresses are common in clean text, so one is reported only if
-    both of the other parts of a credential (identifier, secret, address) begin
-    within ``SCOPE_CHARS`` characters of it.  NULL texts have no spans, and
+    another part of a credential (identifier, secret, address) begins within
+    ``SCOPE_CHARS`` characters of it: any two different parts make a pair.  NULL texts have no spans, and
     rows that repeat an id are told apart by their text.
     """
     content = F.coalesce(F.col(text), F.lit(""))
@@ -66,7 +66,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 
 def _linked(found: DataFrame) -> DataFrame:
-    """Weak spans near complementary parts, by an interval join on cells one scope wide.
+    """Weak spans near a part of another kind, by an interval join on cells one scope wide.
 
     Each cell holds only the first and last place of a part, so the join has
     three rows for each candidate and kind of part, however many parts there are.
@@ -83,7 +83,7 @@ def _linked(found: DataFrame) -> DataFrame:
     close = (F.col("b.low") <= F.col("a.s.start") + SCOPE_CHARS) & (F.col("b.high") >= F.col("a.s.start") - SCOPE_CHARS)
     return (a.join(b, F.col("a.doc_id").eqNullSafe(F.col("b.doc_id")) & (F.col("a.version") == F.col("b.version"))
                    & (F.col("a.near") == F.col("b.cell")) & (F.col("a.role") != F.col("b.role")) & close)
-            .groupBy("a.doc_id", "a.version", "a.s").agg(F.count_distinct("b.role").alias("roles")).filter("roles = 2")
+            .select("a.doc_id", "a.version", "a.s").distinct()
             .groupBy("doc_id", "version").agg(F.collect_list("s").alias("linked")))
 
 

@@ -143,10 +143,12 @@ def test_secrets_link_weak_parts(spark, odd_docs, no_docs):
     # Invented credentials: none of them belongs to an account.
     weak, key = "aB3" * 13 + "x", "ASIAABCDEFGHIJ12"
     rows = [(1, f"é id {key} key {weak} at https://api.example.com"), (2, f"only {weak}"), (3, f"{key} {'.' * 900} {weak} https://h.example"),
-            (4, 'token="short" password: "0123456789abcdef"'), (5, None)]
+            (4, 'token="short" password: "0123456789abcdef"'), (5, None), (6, f"{key} {'.' * 900} {weak}"),
+            (7, f"aws_access_key_id = {key}\naws_secret_access_key = {weak}"), (8, f"{key} at 10.0.0.1")]
     got = {r["doc_id"]: r["s"] for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"))
            .select("doc_id", secrets.listed(F.col("spans")).alias("s")).collect()}
-    assert got == {1: "key_id:5:21,secret:26:66,endpoint:70:93", 2: "", 3: "", 4: "assign:14:41,hex:25:41", 5: ""}
+    assert got == {1: "key_id:5:21,secret:26:66,endpoint:70:93", 2: "", 3: "secret:918:958,endpoint:959:976", 4: "assign:14:41,hex:25:41", 5: "",
+                   6: "", 7: "key_id:20:36,secret:61:101", 8: "key_id:0:16,endpoint:20:28"}
     assert secrets.find_secrets(odd_docs).count() == 11 and secrets.find_secrets(no_docs).count() == 0
 
 
