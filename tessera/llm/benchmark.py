@@ -209,21 +209,24 @@ def without_test_passages(docs: DataFrame, items: DataFrame, window: int = WINDO
                           item_id: str = "item_id") -> DataFrame:
     """``docs`` with the words of every test passage cut out of ``text``; other columns stay as they are.
 
-    Texts without a passage are returned as they are.
+    Texts without a passage are returned as they are.  All passages are found
+    on the whole text before any is cut, however many blocks the items take.
     """
-    for phrases in _phrase_blocks(items, item_id, "text", window):
-        def cut(batches: Iterator[pa.RecordBatch], phrases: Phrases = phrases) -> Iterator[pa.RecordBatch]:
-            for part in slices(batches, text):
-                words = split_words(part.column(text), NON_ALPHANUMERIC, lower=True)
-                first, phrase = phrases.occurrences(words)
-                texts = part.column(text).to_pylist()
-                raw = {k: texts[k].encode() for k in np.unique(words.doc[first]).tolist()}
-                base = np.concatenate(([0], np.cumsum([len((t or "").encode()) for t in texts])))
-                gone = {k: np.zeros(len(t), bool) for k, t in raw.items()}
-                for a, b, k in zip(words.starts[first].tolist(), words.ends[first + phrases.lengths[phrase] - 1].tolist(), words.doc[first].tolist()):
-                    gone[k][a - base[k]:b - base[k]] = True
-                for k, t in raw.items():
-                    texts[k] = np.frombuffer(t, np.uint8)[~gone[k]].tobytes().decode()
-                yield part.set_column(part.schema.get_field_index(text), part.schema.field(text), pa.array(texts, part.schema.field(text).type))
-        docs = docs.mapInArrow(cut, docs.schema)
-    return docs
+    blocks = _phrase_blocks(items, item_id, "text", window)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, text):
+            words = split_words(part.column(text), NON_ALPHANUMERIC, lower=True)
+            found = [(first, first + phrases.lengths[phrase] - 1) for phrases in blocks for first, phrase in [phrases.occurrences(words)]]
+            first, last = (np.concatenate(x) for x in zip(*found))
+            texts = part.column(text).to_pylist()
+            raw = {k: texts[k].encode() for k in np.unique(words.doc[first]).tolist()}
+            base = np.concatenate(([0], np.cumsum([len((t or "").encode()) for t in texts])))
+            gone = {k: np.zeros(len(t), bool) for k, t in raw.items()}
+            for a, b, k in zip(words.starts[first].tolist(), words.ends[last].tolist(), words.doc[first].tolist()):
+                gone[k][a - base[k]:b - base[k]] = True
+            for k, t in raw.items():
+                texts[k] = np.frombuffer(t, np.uint8)[~gone[k]].tobytes().decode()
+            yield part.set_column(part.schema.get_field_index(text), part.schema.field(text), pa.array(texts, part.schema.field(text).type))
+
+    return docs.mapInArrow(cut, docs.schema)

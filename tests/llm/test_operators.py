@@ -122,8 +122,10 @@ def test_benchmark_passages(spark, odd_docs, no_docs):
 def test_benchmark_blocks_give_one_result(odd_docs, spark, monkeypatch):
     items = spark.createDataFrame([(k, " ".join(made_up_text(3, 40).split(" ")[k:k + 12])) for k in range(0, 28, 3)], "item_id long, text string")
     whole = sorted(map(str, benchmark.find_test_passages(odd_docs, items).collect()))
+    cut = sorted(map(str, benchmark.without_test_passages(odd_docs, items).collect()))
     monkeypatch.setattr(benchmark, "ITEM_BYTES", 150)
     assert sorted(map(str, benchmark.find_test_passages(odd_docs, items).collect())) == whole
+    assert sorted(map(str, benchmark.without_test_passages(odd_docs, items).collect())) == cut
 
 
 def test_quality_separates_made_up_styles(spark, odd_docs, no_docs):
