@@ -14,8 +14,10 @@ are first linked to the one that shares most cells with others, usually the
 text that the rest are copies of.  Once components are known, only pairs
 between different components are open.  Those are compared by a parity bit
 sketch, block by block, and only pairs whose Hamming distance is within the
-largest allowed difference are verified.  So a group of near copies gives a row
-for each member and cell, not for each pair, and no link is missed.
+largest allowed difference are verified.  The sketch has several bits for each
+difference allowed at a set's size, since a full one would no longer tell sets
+apart.  So a group of near copies gives a row for each member and cell, and one
+for each pair that is at the limit or barely below it, and no link is missed.
 """
 
 from __future__ import annotations
@@ -32,9 +34,12 @@ from tessera.llm.words import mix, slices, split_words, window_hashes
 from tessera.operators.graph import link_components
 
 SHINGLE_WORDS, PERCENT = 5, 80
-BIT_SKETCH = 1024
+BIT_SKETCH = 1024  # bits of the smallest sketch
+BITS_PER_DIFFERENCE = 16
 BLOCK_NODES = 2048  # nodes of one cell that are compared with each other in one place
+BLOCK_SHINGLES = 16 << 20  # and their shingles, which have about a byte of sketch each
 _PAIRS_AT_ONCE = 1 << 17
+_WORDS_AT_ONCE = 1 << 21
 _SLICE_ROWS = 4096  # a document's place in a slice fits in the upper 12 bits of a sort key
 _LOW = np.uint64((1 << 52) - 1)
 
@@ -63,11 +68,14 @@ class ShingleSets:
         total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(self.shingle + np.uint64(7)), dtype=np.uint64)))
         return np.where(self.size > 0, mix(total[self.first[1:]] - total[self.first[:-1]] + self.size.astype(np.uint64)), np.uint64(0))
 
-    def bit_sketches(self) -> list[bytes]:
-        """Each row's shingles, each toggling one of ``BIT_SKETCH`` bits."""
-        place = self.row * BIT_SKETCH + (mix(self.shingle) % np.uint64(BIT_SKETCH)).astype(np.int64)
-        bits = np.bincount(place, minlength=len(self.size) * BIT_SKETCH) & 1
-        return [x.tobytes() for x in np.packbits(bits.astype(bool).reshape(-1, BIT_SKETCH), axis=1)]
+    def bit_sketches(self, percent: int) -> list[bytes]:
+        """Each row's shingles, each toggling one bit of a sketch that grows with the row's size band."""
+        bits = _sketch_bits(self.size, percent)
+        start = np.concatenate(([0], np.cumsum(bits)))
+        place = start[self.row] + (mix(self.shingle) & (bits[self.row] - 1).astype(np.uint64)).astype(np.int64)
+        raw = np.packbits((np.bincount(place, minlength=start[-1]) & 1).astype(bool)).tobytes()
+        at = (start // 8).tolist()
+        return [raw[a:b] for a, b in zip(at[:-1], at[1:])]
 
 
 def _most_apart(size: np.ndarray, percent: int) -> np.ndarray:
@@ -75,6 +83,25 @@ def _most_apart(size: np.ndarray, percent: int) -> np.ndarray:
     return (100 - percent) * (size + size * 100 // percent) // (100 + percent)
 
 
+def _sketch_bits(size: np.ndarray, percent: int) -> np.ndarray:
+    """Bits for sets of these sizes: a power of two, the same throughout a size band."""
+    least = BITS_PER_DIFFERENCE * _most_apart(2 << np.frexp(np.maximum(size, 1))[1].astype(np.int64) - 1, percent)
+    return np.maximum(BIT_SKETCH, 1 << np.frexp(np.maximum(least - 1, 0))[1].astype(np.int64))
+
+
+def _folded(bits: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """From the narrowest width in 64-bit words: the width, each row's place or -1, and the sketches folded to that width.
+
+    Folding a sketch gives the narrower sketch of the same set.
+    """
+    words, width = np.array([len(x) // 8 for x in bits]), BIT_SKETCH // 64
+    while len(wide := np.flatnonzero(words >= width)):
+        place = np.full(len(bits), -1)
+        place[wide] = np.arange(len(wide))
+        yield width, place, np.stack([np.bitwise_xor.reduce(np.frombuffer(bits[k], np.uint64).reshape(-1, width), axis=0) for k in wide.tolist()])
+        width *= 2
+
+
 def _sketch_keys(sets: ShingleSets, rows: np.ndarray, band: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and key of the leading cells of each of ``rows``, sketched as the sets of ``band`` (sizes from 2^band)."""
     cells = np.maximum((1 << band) // 2, _most_apart(2 << band, percent)) + 1
@@ -119,7 +146,7 @@ def _documents(size: int, percent: int):
             yield pa.record_batch({"doc_id": part.column("doc_id"), "version": part.column("version"),
                                    "n_shingles": pa.array(sets.size, pa.int64()),
                                    "node": pa.array(node.view(np.int64), mask=sets.size == 0),
-                                   "bits": pa.array(sets.bit_sketches(), pa.binary()),
+                                   "bits": pa.array(sets.bit_sketches(percent), pa.binary()),
                                    "keys": _shared_cell_keys(sets, node, percent)})
     return run
 
@@ -129,7 +156,7 @@ def _within_reach(percent: int):
 
     def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         group, node, component, size = (rows.column(c).to_numpy() for c in ("group", "node", "component", "size"))
-        bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), np.uint64).reshape(len(node), -1)
+        sketches = list(_folded(rows.column("bits").to_pylist()))
         after = np.searchsorted(group, group, "right") - np.arange(len(group)) - 1
         upto, at = np.cumsum(after), 0
         while at < len(group):
@@ -139,9 +166,16 @@ def _within_reach(percent: int):
             b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count)
             apart = component[a] != component[b]
             a, b = a[apart], b[apart]
-            distance = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
-            near = distance <= (100 - percent) * (size[a] + size[b]) // (100 + percent)
-            both = np.unique(np.sort(np.stack((node[a[near]], node[b[near]]), axis=1), axis=1), axis=0)
+            for width, place, bits in sketches:  # narrow ones first, as they already exclude most pairs
+                near = (place[a] < 0) | (place[b] < 0)
+                open_, step = np.flatnonzero(~near), max(1, _WORDS_AT_ONCE // width)
+                for k in range(0, len(open_), step):
+                    some = open_[k:k + step]
+                    x, y = a[some], b[some]
+                    distance = np.bitwise_count(bits[place[x]] ^ bits[place[y]]).sum(axis=1, dtype=np.int64)
+                    near[some] = distance <= (100 - percent) * (size[x] + size[y]) // (100 + percent)
+                a, b = a[near], b[near]
+            both = np.unique(np.sort(np.stack((node[a], node[b]), axis=1), axis=1), axis=0)
             if len(both):
                 yield pa.record_batch({"a": pa.array(both[:, 0]), "b": pa.array(both[:, 1])})
             at = to
@@ -187,10 +221,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     rows = rows.select("doc_id", F.xxhash64("text").alias("version"), "text")
     nodes = keep(rows.mapInArrow(_documents(shingle_words, percent), "doc_id bigint, version bigint, n_shingles bigint, "
                                  "node bigint, bits binary, keys array<bigint>"), "shingle-nodes")
-    keys = nodes.select(F.explode("keys").alias("key"), "node")
-    shared = keep(keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count(F.lit(1)).alias("n"))
-                  .filter("first < last").select("key", "n"), "shared-cells")
-    members = keep(keys.join(shared, "key"), "cell-members")
+    keys = nodes.select(F.explode("keys").alias("key"), "node", "n_shingles")
+    shared = keep(keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"),
+                                            F.count(F.lit(1)).alias("n"), F.max("n_shingles").alias("largest"))
+                  .filter("first < last").select("key", "n", "largest"), "shared-cells")
+    members = keep(keys.drop("n_shingles").join(shared, "key"), "cell-members")
     weight = members.groupBy("node").agg(F.sum("n").alias("weight"))
     leaders = keep(members.join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("first")), "cell-leaders")
 
@@ -208,11 +243,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     links = verified(members.join(leaders, "key").filter("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
     component = link_components(links)
     placed = members.join(component.withColumnRenamed("node_id", "node"), "node", "left").select(
-        "key", "node", "n", F.coalesce("component", "node").alias("component"))
+        "key", "node", "n", "largest", F.coalesce("component", "node").alias("component"))
     mixed = keep(placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .filter("low < high").select("key"), "mixed-cells")
     # A cell with many nodes is dealt out as pairs of blocks, so that no task compares them all.
-    blocks = F.ceil(F.col("n") / BLOCK_NODES)
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK_NODES), F.ceil(F.col("n") * F.col("largest") / BLOCK_SHINGLES))
     mine = F.pmod(F.xxhash64("node"), blocks)
     sketched = nodes.filter("node IS NOT NULL").groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("bits").alias("bits"))
     open_ = (placed.join(mixed, "key").distinct()

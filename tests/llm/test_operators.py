@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +107,23 @@ def test_near_duplicates_link_every_edited_copy(spark):
     assert len(alike) == 120 and {r["component_id"] for r in got.values()} == {0}
 
 
+def test_long_texts_below_the_limit_are_told_apart():
+    words = made_up_text(6, 3000).split(" ")
+    texts = []
+    for k in range(15):  # each replaces its own words, so that two of them share about four fifths of their shingles
+        own = list(words)
+        for j in range(40):
+            own[75 * j + 5 * k] = f"edit{k}x{j}"
+        texts.append(" ".join(own))
+    texts.append(texts[0] + " end")
+    sets = near_duplicates.ShingleSets(pa.array(texts), 4)
+    n = len(texts)
+    group = pa.record_batch({"group": pa.array([1] * n), "node": pa.array(range(n)), "component": pa.array(range(n)),
+                             "size": pa.array(sets.size), "bits": pa.array(sets.bit_sketches(85), pa.binary())})
+    found = [tuple(r.values()) for b in near_duplicates._within_reach(85)(iter([group])) for r in b.to_pylist()]
+    assert found == [(0, 15)]
+
+
 def test_benchmark_passages(spark, odd_docs, no_docs):
     passage = " ".join(made_up_text(3, 40).split(" ")[5:18])
     items = spark.createDataFrame([(1, passage.upper().replace("É", "é")), (2, "one, TWO"), (3, None), (4, "")], "item_id long, text string")
