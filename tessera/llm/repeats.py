@@ -7,6 +7,11 @@ packed string to the minimiser's bucket, where sorting brings equal windows
 together.  Repeats within a task's slice of documents are settled there: only
 the first document with a window sends it on, so a passage that a third of all
 documents share reaches its bucket once for each slice.
+
+Three words that very many places share, such as those of a common short line,
+are no minimiser: the windows around them would all meet in one bucket.  A
+window takes its smallest other three words, or its own hash if it has none.
+Either depends on the window's words alone, so equal windows still meet.
 """
 
 from __future__ import annotations
@@ -25,7 +30,10 @@ from tessera.llm.words import slices, split_words, window_hashes
 WINDOW = 13
 MINIMISER = 3
 BUCKET_BYTES = 4 << 20  # document text for each bucket; its packed strings hold about three times as much
+FREQUENT = 1 << 16  # places of the same three words that are too many for one bucket
+SAMPLES = 32  # of these places are looked at, on average
 _NO_ID = np.iinfo(np.int64).max  # NULL ids come after all others
+_NO_MINIMISER = np.uint64(2**64 - 1)
 _SPAN = np.dtype([("doc_id", "<i8"), ("version", "<i8"), ("first", "<i8"), ("words", "<i8")])
 
 
@@ -54,7 +62,27 @@ def _runs(at: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.append(starts[1:], len(at)) - 1 if len(starts) else starts
 
 
-def _packer(buckets: int, window: int):
+def _sampler(share: float):
+    """The hashes of three words at a share of all places, drawn at random."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            least = window_hashes(split_words(part.column("text")).hashes(), MINIMISER)
+            drawn = np.random.default_rng(int(least[0]) if len(least) else 0).random(len(least)) < share
+            yield pa.record_batch({"hash": pa.array(least[drawn].view(np.int64))})
+    return run
+
+
+def _frequent_minimisers(docs: DataFrame) -> np.ndarray:
+    """Sorted hashes of the three words that about ``FREQUENT`` places or more share.
+
+    The choice only balances the buckets; any other gives the same result.
+    """
+    drawn = docs.select("text").mapInArrow(_sampler(SAMPLES / FREQUENT), "hash bigint").groupBy("hash").count()
+    found = drawn.filter(F.col("count") >= SAMPLES // 2).select("hash").toArrow()
+    return np.sort(found.column("hash").to_numpy().view(np.uint64))
+
+
+def _packer(buckets: int, window: int, frequent: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=1)
         for part in slices(batches):
@@ -65,10 +93,15 @@ def _packer(buckets: int, window: int):
             gone = _repeated(hashes, at, window, ids[text.doc[at]])
 
             least = window_hashes(hashes, MINIMISER)
+            if len(frequent):
+                near = np.minimum(np.searchsorted(frequent, least), len(frequent) - 1)
+                least[frequent[near] == least] = _NO_MINIMISER
             reach = 1  # the smallest of `reach` neighbours, doubled until it spans the window
             while reach < window - MINIMISER + 1:
                 step = min(reach, window - MINIMISER + 1 - reach)
                 least, reach = np.minimum(least[:-step], least[step:]), reach + step
+            if len(frequent):
+                least = np.where(least == _NO_MINIMISER, window_hashes(hashes, window), least)
 
             def spans(a: np.ndarray, b: np.ndarray) -> np.ndarray:
                 out = np.empty(len(a), _SPAN)
@@ -142,7 +175,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, doc_id: str = "doc_id"
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / BUCKET_BYTES))
     spans = (keyed.select(F.col("key").alias("doc_id"), "version", "text")
-             .mapInArrow(_packer(buckets, window), "bucket bigint, packed binary, spans binary")
+             .mapInArrow(_packer(buckets, window, _frequent_minimisers(keyed)), "bucket bigint, packed binary, spans binary")
              .groupBy("bucket").applyInArrow(_judge(window), "doc_id bigint, version bigint, first bigint, words bigint")
              .groupBy(F.col("doc_id").alias("key"), "version").agg(F.collect_list("first").alias("first"), F.collect_list("words").alias("words")))
 

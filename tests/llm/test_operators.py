@@ -7,6 +7,7 @@ import json
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from tessera.llm import benchmark, fingerprints, mixing, near_duplicates, quality, repeats, secrets, token_counts, token_files, url_rules
@@ -184,3 +185,25 @@ def test_repeats_across_slices_and_buckets(spark):
     docs = spark.createDataFrame([(k, f"{made_up_text(100 + k, 20)} left{k} {shared} right{k} {made_up_text(200 + k, 20)}") for k in range(40)], "doc_id long, text string")
     got = by_id(repeats.remove_repeats(docs.repartition(8)))
     assert {k: r["n_removed"] for k, r in got.items()} == {k: 50 * (k > 0) for k in range(40)}
+
+
+def test_a_common_short_line_is_dealt_to_many_buckets(spark, monkeypatch):
+    shared = made_up_text(7, 50)
+    texts = [f"{made_up_text(100 + k, 20)} all rights are reserved {made_up_text(300 + k, 20)} {shared if k % 2 else k}" for k in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    whole = sorted(map(str, repeats.remove_repeats(docs).collect()))
+    monkeypatch.setattr(repeats, "FREQUENT", 64)
+    frequent = repeats._frequent_minimisers(docs)
+    part = pa.record_batch({"doc_id": pa.array(range(200)), "version": pa.array(range(200)), "text": pa.array(texts)})
+
+    def most_documents(frequent):
+        """The most documents with unsettled windows in one bucket."""
+        sent = next(repeats._packer(1 << 40, 13, frequent)(iter([part]))).to_pylist()
+        opened = [zstandard.ZstdDecompressor().decompress(r["spans"]) for r in sent if r["packed"] is not None]
+        return max(len(set(np.frombuffer(x, repeats._SPAN)["doc_id"].tolist())) for x in opened)
+
+    assert most_documents(frequent[:0]) > 100 and most_documents(frequent) < 20
+    assert sorted(map(str, repeats.remove_repeats(docs).collect())) == whole
+    every = np.unique(repeats.window_hashes(repeats.split_words(part.column("text")).hashes(), 3))
+    monkeypatch.setattr(repeats, "_frequent_minimisers", lambda docs: every)
+    assert sorted(map(str, repeats.remove_repeats(docs).collect())) == whole
