@@ -33,9 +33,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_test_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the benchmark's passages; those left without a visible character go."""
-    cleaned = benchmark.without_test_passages(docs, load(spark, data_dir, "benchmark"))
-    return cleaned.filter(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    """Documents without the benchmark's passages; those that a cut leaves without a visible character go."""
+    visible = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    cleaned = benchmark.without_test_passages(docs.withColumn("_visible", visible), load(spark, data_dir, "benchmark"))
+    return (cleaned.filter(visible | ~F.col("_visible"))
+            .withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars")).select(*docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import benchmark, fingerprints, mixing, near_duplicates, quality, repeats, secrets, token_counts, token_files, url_rules
 from tessera.llm.encoding import TokenizerModel
 from tests.llm.conftest import made_up_text
@@ -147,6 +148,14 @@ def test_benchmark_blocks_give_one_result(odd_docs, spark, monkeypatch):
     assert sorted(map(str, benchmark.without_test_passages(odd_docs, items).collect())) == cut
 
 
+def test_only_documents_that_a_cut_leaves_blank_go(spark, monkeypatch):
+    items = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
+    monkeypatch.setattr(corpus_pipeline, "load", lambda *args: items)
+    rows = [(1, None, 0), (2, " \n", 2), (3, "One two three", 13), (4, "left one two three", 18)]
+    got = corpus_pipeline.cut_test_passages(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "")
+    assert sorted(map(tuple, got.collect())) == [(1, None, 0), (2, " \n", 2), (4, "left ", 5)]
+
+
 def test_quality_separates_made_up_styles(spark, odd_docs, no_docs):
     rows = [(k, made_up_text(k, 80) if k % 2 else made_up_text(k, 80).replace(" ", " ### ").upper(), k % 2) for k in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
