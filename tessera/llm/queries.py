@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import benchmark, mixing, near_duplicates, quality, repeats, secrets, token_counts, token_files, url_rules
+from tessera.llm import (benchmark, centroids, mixing, near_duplicates, page_text, quality, repeats, secrets, token_counts,
+                         token_files, url_rules)
 from tessera.llm.encoding import TokenizerModel
 from tessera.plans.tables import load
 from tessera.workspace import new_output_dir
@@ -91,3 +92,16 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat a passage of an earlier one, with a digest of the words left."""
     return repeats.remove_repeats(load(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = page_text.extract_pages(load(spark, data_dir, "pages"), columns=["page_id", "url"])
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of the 64-component embeddings after ten rounds, with each cluster's spread and centroid digest."""
+    found = centroids.cluster_vectors(load(spark, data_dir, "embeddings"), k=8, rounds=10, size=64, scale=1024, seed=3)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return centroids.with_inertia(found).select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
