@@ -18,6 +18,7 @@ so lineage stays one round long and a lost executor costs at most that round.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -307,43 +308,49 @@ def _split_edges(lines: DataFrame, part_edges: int) -> tuple[DataFrame, DataFram
     return edges.repartition("src", "part").distinct(), hubs
 
 
+def edges_of(nodes: DataFrame, edges: DataFrame, hubs: DataFrame) -> DataFrame:
+    """The ``edges`` that leave ``nodes``, whose columns stay; hubs are copied once for each of their parts."""
+    copies = nodes.join(hubs, "node_id", "left").withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))).withColumnRenamed("node_id", "src").drop("parts")
+    return copies.join(edges, ["src", "part"]).drop("part")
+
+
 def _expand(frontier: DataFrame, edges: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Distinct ``node_id`` one hop beyond ``frontier``, whose hubs are copied once for each of their parts."""
-    copies = frontier.join(hubs, "node_id", "left").select(
-        "node_id", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part"))
-    return (
-        copies.join(edges, (copies["node_id"] == edges["src"]) & (copies["part"] == edges["part"]))
-        .select(F.col("dst").alias("node_id")).distinct()
-    )
+    """Distinct ``node_id`` one hop beyond ``frontier``."""
+    return edges_of(frontier, edges, hubs).select(F.col("dst").alias("node_id")).distinct()
 
 
-def _bfs_levels(edges: DataFrame, hubs: DataFrame, source: int,
-                max_depth: int) -> Iterator[tuple[int, DataFrame, DataFrame]]:
-    """Yield ``(depth, frontier, visited)`` for depth 0, 1, ... up to ``max_depth``.
+def _bfs_levels(edges: DataFrame, hubs: DataFrame, source: int, max_depth: int) -> Iterator[DataFrame]:
+    """Yield the nodes first reached at depth 0, 1, ... up to ``max_depth``, as ``(node_id)``.
 
-    ``frontier`` holds the nodes first reached at ``depth``; ``visited`` all
-    nodes reached so far with their distance, as the union of the per-level
-    frontiers.  Each round joins the frontier to the edges, drops nodes already
-    visited and checkpoints only the new level, so no round rewrites earlier
-    levels.  The loop ends early when a frontier is empty.
+    Each round joins the latest level to the edges and drops nodes of earlier
+    levels.  Those stay cached in the partitions of their ids, so only the
+    nodes just reached are shuffled, however many were visited before.  A level
+    is checkpointed when found, so a lost executor costs a copy of it at most.
+    The search ends early when a level is empty.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    frontier = spark.range(1).select(F.lit(source).cast("bigint").alias("node_id"))
-    levels = [frontier.select("node_id", F.lit(0).alias("distance"))]
-    depth = 0
-    yield depth, frontier, levels[0]
-    while depth < max_depth:
-        depth += 1
-        visited = levels[0]
-        for level in levels[1:]:
-            visited = visited.unionByName(level)
-        reached = _expand(frontier, edges, hubs).join(visited, "node_id", "left_anti").checkpoint(eager=True)
-        if reached.isEmpty():
-            return
-        levels.append(reached.select("node_id", F.lit(depth).alias("distance")))
-        frontier = reached
-        yield depth, frontier, visited.unionByName(levels[-1])
+    level = spark.range(1).select(F.lit(source).cast("bigint").alias("node_id"))
+    visited = []
+    try:
+        yield level
+        for _ in range(max_depth):
+            visited.append(persist_partitioned(level.repartition("node_id")))
+            level = unvisited(_expand(level, edges, hubs), visited).checkpoint(eager=True)
+            if level.isEmpty():
+                return
+            yield level
+    finally:
+        for df in visited:
+            df.unpersist()
+
+
+def unvisited(reached: DataFrame, visited: list[DataFrame]) -> DataFrame:
+    """The rows of ``reached`` whose ``node_id`` is in none of ``visited``."""
+    for level in visited:
+        reached = reached.join(level, "node_id", "left_anti")
+    return reached
 
 
 def bfs_distances(lines: DataFrame, source: int, max_depth: int = 10, part_edges: int = PART_EDGES) -> DataFrame:
@@ -355,13 +362,12 @@ def bfs_distances(lines: DataFrame, source: int, max_depth: int = 10, part_edges
     edges, hubs = _split_edges(lines, part_edges)
     edges = persist_partitioned(edges)
     try:
-        visited = None
-        for _, _, visited in _bfs_levels(edges, hubs, source, max_depth):
-            pass
+        levels = [level.select("node_id", F.lit(depth).alias("distance"))
+                  for depth, level in enumerate(_bfs_levels(edges, hubs, source, max_depth))]
     finally:
         # Every level is checkpointed, so the result no longer needs the cached edges.
         edges.unpersist()
-    return visited.select("node_id", F.col("distance").cast("int").alias("distance"))
+    return reduce(DataFrame.unionByName, levels)
 
 
 def bfs_level_sizes(distances: DataFrame) -> DataFrame:
@@ -414,7 +420,7 @@ def separation(lines: DataFrame, source: int, target: int, max_depth: int = 10,
     edges = persist_partitioned(edges)
     found = None
     try:
-        for depth, frontier, _ in _bfs_levels(edges, hubs, source, max_depth - 1):
+        for depth, frontier in enumerate(_bfs_levels(edges, hubs, source, max_depth - 1)):
             hits = frontier.join(into_target, frontier["node_id"] == into_target["src"]).agg(
                 F.sum("entries").alias("directions")).first()
             if hits["directions"]:
@@ -426,6 +432,64 @@ def separation(lines: DataFrame, source: int, target: int, max_depth: int = 10,
     return spark.createDataFrame([found] if found else [], schema)
 
 
+def shortest_path(lines: DataFrame, names: DataFrame, source: int, target: int, max_depth: int = 10,
+                  part_edges: int = PART_EDGES) -> DataFrame:
+    """The nodes of one shortest path from ``source`` to ``target``, as ``(step, node_id, name)``.
+
+    Of several shortest paths it is the one with the smallest id at the first
+    step where they differ.  The search keeps its levels; from the target
+    backwards, each level is then reduced to the edges that lead on to it, and
+    the path takes the smallest node over those edges from the source.  No rows
+    when ``max_depth`` edges never reach the target; equal ends give one row.
+    """
+    spark = lines.sparkSession
+    path = [source] if source == target else []
+    if not path:
+        edges, hubs = _split_edges(lines, part_edges)
+        edges = persist_partitioned(edges)
+        try:
+            levels = []
+            for level in _bfs_levels(edges, hubs, source, max_depth):
+                if not level.filter(F.col("node_id") == target).isEmpty():
+                    path = _smallest_path(levels, edges, hubs, source, target)
+                    break
+                levels.append(level)
+        finally:
+            edges.unpersist()
+    steps = spark.createDataFrame(list(enumerate(path)), "step int, node_id bigint")  # at most max_depth + 1 rows
+    named = one_name_per_node(names.join(F.broadcast(steps), "node_id", "left_semi"))
+    return steps.join(named, "node_id", "left").select("step", "node_id", "name").orderBy("step")
+
+
+def _smallest_path(levels: list[DataFrame], edges: DataFrame, hubs: DataFrame, source: int, target: int) -> list[int]:
+    """Ids of the first shortest path over ``levels``, the nodes at distance 0, 1, ... before ``target``."""
+    onward = edges.sparkSession.range(1).select(F.lit(target).cast("bigint").alias("dst"))
+    leading = []
+    for level in reversed(levels):
+        used = edges_of(level, edges, hubs).join(onward, "dst", "left_semi").checkpoint(eager=True)
+        leading.append(used)
+        onward = used.select(F.col("src").alias("dst")).distinct()
+    path = [source]
+    for used in reversed(leading):
+        path.append(used.filter(F.col("src") == path[-1]).agg(F.min("dst")).first()[0])
+    return path
+
+
+SEPARATION_PATH_SQL = BFS_CTE + """,
+best(step, node_id, path) AS (
+  SELECT 0, 1::BIGINT, [1::BIGINT]
+  UNION
+  SELECT b.step + 1, e.dst, list_append(b.path, e.dst)
+  FROM best b JOIN (SELECT DISTINCT src, dst FROM edges) e ON e.src = b.node_id
+  JOIN dist d ON d.node_id = e.dst AND d.distance = b.step + 1
+  WHERE b.step < (SELECT distance FROM dist WHERE node_id = 150)),
+first_path AS (SELECT path FROM best WHERE node_id = 150 ORDER BY path LIMIT 1),
+steps AS (SELECT unnest(range(len(path)))::INTEGER AS step, unnest(path) AS node_id FROM first_path)
+SELECT s.step, s.node_id, n.name
+FROM steps s LEFT JOIN (SELECT node_id, max(name) AS name FROM node_names GROUP BY node_id) n USING (node_id)
+"""
+
+
 CONNECTED_COMPONENTS_SQL = "WITH RECURSIVE " + VALID_LINES + """,
 nodes AS (SELECT head AS node_id FROM lines UNION SELECT dst FROM edges),
 links AS (SELECT src AS a, dst AS b FROM edges UNION SELECT dst, src FROM edges),

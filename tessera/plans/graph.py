@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import communities, influence
 from tessera.operators import graph as G
 from tessera.plans.tables import load
 from tessera.workspace import new_output_dir
@@ -94,5 +95,21 @@ def degrees_of_separation(spark: SparkSession, data_dir: str, source: int = 1, t
     return G.separation(_lines(spark, data_dir), source, target, max_depth)
 
 
+def separation_path(spark: SparkSession, data_dir: str, source: int = 1, target: int = 150,
+                    max_depth: int = 10) -> DataFrame:
+    """The named chain of links behind :func:`degrees_of_separation`."""
+    return G.shortest_path(_lines(spark, data_dir), _names(spark, data_dir), source, target, max_depth)
+
+
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.connected_components(_lines(spark, data_dir))
+
+
+def node_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every node: it counts for more when influential nodes list it."""
+    return influence.node_influence(_lines(spark, data_dir))
+
+
+def graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of nodes that appear together far more often with each other than with the rest."""
+    return communities.graph_communities(_lines(spark, data_dir))
