@@ -15,7 +15,7 @@ table named ``video_metrics``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import safe_ratio, utc_date, utc_hour
@@ -149,6 +149,34 @@ FROM video_metrics GROUP BY ALL
 """
 
 
+def campaign_flights(df: DataFrame) -> DataFrame:
+    """Each campaign's unbroken runs of delivery days, with what they delivered and cost.
+
+    A campaign delivers on a UTC day if any of its lines has impressions.  Lines
+    are summed by campaign and day first, so a campaign's days, not its lines,
+    are put in order.  Days of one run are equally far from their rank.
+    """
+    days = df.groupBy("campaign", utc_date(F.col("report_hour")).alias("day")).agg(
+        F.sum("impressions").alias("impressions"), F.sum(F.col("actualized_spend").cast("double")).alias("spend"),
+        F.max("impressions").alias("most")).filter("most > 0")
+    rank = F.row_number().over(Window.partitionBy("campaign").orderBy("day"))
+    return (days.withColumn("run", F.date_sub("day", rank)).groupBy("campaign", "run")
+            .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).cast("int").alias("num_days"),
+                 F.sum("impressions").alias("impressions"), F.sum("spend").alias("spend")).drop("run"))
+
+
+CAMPAIGN_FLIGHTS_SQL = """
+WITH days AS (SELECT campaign, CAST(report_hour AT TIME ZONE 'UTC' AS DATE) AS day, sum(impressions)::BIGINT AS impressions,
+                     sum(actualized_spend) AS spend
+              FROM video_metrics GROUP BY ALL HAVING max(impressions) > 0),
+starts AS (SELECT *, lag(day) OVER w IS DISTINCT FROM day - 1 AS begins FROM days WINDOW w AS (PARTITION BY campaign ORDER BY day)),
+runs AS (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY campaign ORDER BY day) AS run FROM starts)
+SELECT campaign, min(day) AS first_day, max(day) AS last_day, count(*)::INTEGER AS num_days,
+       sum(impressions)::BIGINT AS impressions, sum(spend) AS spend
+FROM runs GROUP BY campaign, run
+"""
+
+
 def campaign_rollup(df: DataFrame) -> DataFrame:
     """Impressions, clicks and spend by campaign, site and device with subtotals and a grand total.
 

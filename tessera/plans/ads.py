@@ -43,6 +43,10 @@ def campaign_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.campaign_daily_metrics(read_video_metrics(spark, data_dir))
 
 
+def campaign_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ads.campaign_flights(read_video_metrics(spark, data_dir))
+
+
 def campaign_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.campaign_rollup(read_video_metrics(spark, data_dir))
 

@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import factors, ratings as R, similarity as S
+from tessera.operators import factors, recommendations, ratings as R, similarity as S
 from tessera.plans import current_table
 from tessera.plans.tables import QUARANTINE, load, read_outcome, table_path, write_checked, write_table
 from tessera.sources.readers import read_catalog, read_ratings, read_table
@@ -125,6 +125,14 @@ def similar_items_all(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(write_table(result, out_dir, sort_by=["item_id", "rank"]))
 
 
+def recommended_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ten unrated items for every user; the item links they come from are written to ``out_dir`` first."""
+    ratings = _ratings(spark, data_dir)
+    links = recommendations.similar_links(S.item_similarity(S.ratings_of_supported_items(ratings)))
+    path = write_table(links, out_dir or new_output_dir(spark, "item_links"))
+    return recommendations.recommended_items(ratings, spark.read.parquet(path))
+
+
 def item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.item_rating_stats(_ratings(spark, data_dir))
 

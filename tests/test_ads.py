@@ -21,6 +21,7 @@ def folder(request, data_root):
     (A.video_completion, A.VIDEO_COMPLETION_SQL),
     (A.engagement_rate, A.ENGAGEMENT_RATE_SQL),
     (A.campaign_daily_metrics, A.CAMPAIGN_DAILY_METRICS_SQL),
+    (A.campaign_flights, A.CAMPAIGN_FLIGHTS_SQL),
     (A.campaign_rollup, A.CAMPAIGN_ROLLUP_SQL),
     (A.site_share, A.SITE_SHARE_SQL),
     (A.distinct_report_lines, A.VIDEO_METRICS_DISTINCT_SQL),
@@ -86,3 +87,17 @@ def test_batch_job_writes_the_four_reports(spark, sf_dir, tmp_path):
         assert_same_rows(part, written.toPandas())
     with pytest.raises(Exception):
         jobs.video_metrics_reports(spark, sf_dir, out_dir=out_dir)  # never writes over an existing table
+
+
+def test_flights_end_where_a_day_is_missing(spark):
+    import datetime as dt
+
+    def line(campaign, day, impressions, spend=1.0):
+        return (campaign, "s", None, "video", dt.datetime(2024, 2, day, 23, tzinfo=dt.timezone.utc), impressions, 0, 0, 0, 0, spend)
+
+    rows = [line("a", 28, 5), line("a", 29, 7), line("a", 29, 0, -0.5), line("a", 29, None, None), line("a", 26, 1, None),
+            line("a", 27, 0, 9.0), line("b", 1, 0), line("b", 2, None)]
+    found = A.campaign_flights(spark.createDataFrame(rows, HAND_DDL)).orderBy("first_day").collect()
+    assert [tuple(r) for r in found] == [
+        ("a", dt.date(2024, 2, 26), dt.date(2024, 2, 26), 1, 1, None),
+        ("a", dt.date(2024, 2, 28), dt.date(2024, 2, 29), 2, 12, 1.5)]

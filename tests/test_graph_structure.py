@@ -150,7 +150,7 @@ def test_visited_nodes_stay_in_their_partitions(spark):
         visited = [persist_partitioned(spark.range(k, k + 50).toDF("node_id").repartition("node_id")) for k in (0, 50)]
         plan = G.unvisited(spark.range(200).toDF("node_id").distinct(), visited)
         text = plan._jdf.queryExecution().executedPlan().toString()
-        assert text.count("Exchange hashpartitioning") == 1 and plan.count() == 100
+        assert text.count("ENSURE_REQUIREMENTS") == 1 and plan.count() == 100
         for df in visited:
             df.unpersist()
     finally:
