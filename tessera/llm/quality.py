@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.store import excerpt, in_one_task
 from tessera.llm.words import slices
 
 DICTIONARY_BYTES = 110_000
@@ -84,10 +85,11 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, label: str = "qualit
                         text: str = "text", rows: int = SAMPLE_ROWS) -> QualityModel:
     """Fit on at most ``rows`` labelled documents for each dictionary and as many for the curve.
 
-    The documents with the smallest id hashes are taken, those of up to
-    ``SAMPLE_CHARS`` characters.  Rows without a label are left out.  Without
-    labels of one kind the score is near the share of good labels; without any
-    it is 0.5.
+    The documents with the smallest id hashes are taken.  Those longer than
+    ``SAMPLE_CHARS`` characters serve with as many from all over their text, so
+    the task that trains holds a bounded amount.  Rows without a label are left
+    out.  Without labels of one kind the score is near the share of good labels;
+    without any it is 0.5.
     """
     known = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("label"),
                           F.xxhash64(doc_id).alias("place")).filter("doc_id IS NOT NULL AND label IN (0, 1)")
@@ -96,17 +98,24 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, label: str = "qualit
     for kind in (0, 1):
         chosen = chosen.unionByName(known.filter(~for_curve & (F.col("label") == kind))
                                     .withColumn("part", F.lit(kind)).orderBy("place").limit(rows))
-    sample = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-              .filter(F.length("text") <= SAMPLE_CHARS)
+    sample = (docs.select(F.col(doc_id).alias("doc_id"), excerpt(F.col(text), SAMPLE_CHARS).alias("text")).filter("text IS NOT NULL")
               .join(F.broadcast(chosen), "doc_id")  # at most three times `rows` ids
-              .orderBy("place", "text").select("text", "label", "part").toArrow().to_pylist())
+              .select("place", "text", "label", "part"))
+    fitted = in_one_task(sample, _fit, "good binary, bad binary, center array<double>, scale array<double>, weights array<double>") or _fit([])
+    return QualityModel(bytes(fitted["good"]), bytes(fitted["bad"]), *(np.array(fitted[c]) for c in ("center", "scale", "weights")))
+
+
+def _fit(sample: list[dict]) -> dict:
+    """The parts of a :class:`QualityModel` from rows of ``place, text, label, part``."""
+    sample = sorted(sample, key=lambda r: (r["place"], r["text"]))
     bad, good = (_dictionary([r["text"] for r in sample if r["part"] == kind]) for kind in (0, 1))
     curve = [r for r in sample if r["part"] == 2]
     x = _features([r["text"] for r in curve], good, bad)
     y = np.array([r["label"] for r in curve], float)
     center = x.mean(0) if len(x) else np.zeros(4)
     scale = (x.std(0) if len(x) else np.ones(4)) + 1e-9
-    return QualityModel(good, bad, center, scale, _logistic((x - center) / scale, y))
+    return {"good": good, "bad": bad, "center": center.tolist(), "scale": scale.tolist(),
+            "weights": _logistic((x - center) / scale, y).tolist()}
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> np.ndarray:

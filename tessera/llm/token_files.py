@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.encoding import TokenizerModel
+from tessera.llm.store import excerpt, in_one_task
 from tessera.llm.words import slices
 
 SEGMENT_BYTES, SEGMENT_DOCS = 4 << 20, 4096
@@ -40,18 +41,25 @@ def write_token_files(docs: DataFrame, model: TokenizerModel, path: str, end_id:
                       doc_id: str = "doc_id", text: str = "text") -> str:
     """Encode every whole text, append ``end_id`` to each, and write them in ascending ``doc_id`` order.
 
-    The dictionary is trained on at most ``SAMPLE_DOCS`` documents of at most
-    ``SAMPLE_CHARS`` characters, those with the smallest hashes.  NULL texts
+    The dictionary is trained on the ``SAMPLE_DOCS`` documents with the smallest
+    hashes, of longer ones on ``SAMPLE_CHARS`` characters from all over the text.  NULL texts
     are empty, NULL ids come first, and rows that share an id follow each other
     in the order of their compressed content, so a re-run writes the same files.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    hashed = rows.filter(F.length("text") <= SAMPLE_CHARS).withColumn("place", F.xxhash64("doc_id", "text"))
+    hashed = rows.withColumn("place", F.xxhash64("doc_id", "text"))
     chosen = hashed.select("place").orderBy("place").limit(SAMPLE_DOCS).distinct()
-    sample = hashed.join(F.broadcast(chosen), "place").orderBy("place").dropDuplicates(["place"]).select("text").collect()
+    sample = (hashed.join(F.broadcast(chosen), "place").dropDuplicates(["place"])
+              .select("place", excerpt(F.col("text"), SAMPLE_CHARS).alias("text")))
     end = np.array([end_id], "<u4").tobytes()
-    dictionary = train_dictionary([x + end for x in model.encode([r["text"] for r in sample])])
+
+    def train(texts: list[dict]) -> dict:
+        in_order = [r["text"] for r in sorted(texts, key=lambda r: r["place"])]
+        return {"content": train_dictionary([x + end for x in model.encode(in_order)])}
+
+    trained = in_one_task(sample, train, "content binary")
+    dictionary = bytes(trained["content"]) if trained else b""
     name = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(name, bytearray(dictionary))], "dictionary string, content binary").coalesce(1) \
         .write.parquet(f"{path}/dictionary")
@@ -86,7 +94,7 @@ def write_token_files(docs: DataFrame, model: TokenizerModel, path: str, end_id:
             yield _segment(shard, segment, docs_, name)
 
     (rows.mapInArrow(encode, "shard int, doc_id bigint, n_tokens bigint, frame binary")
-     .repartition("shard").sortWithinPartitions("shard", "doc_id", F.xxhash64("frame"))
+     .repartitionById(shards, "shard").sortWithinPartitions("shard", "doc_id", F.xxhash64("frame"))
      .mapInArrow(pack, SEGMENTS).write.parquet(f"{path}/segments"))
     return path
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tessera.llm import benchmark, fingerprints, mixing, near_duplicates, quality, repeats, secrets, token_counts, token_files, url_rules
 from tessera.llm.encoding import TokenizerModel
+from tessera.llm.store import excerpt
 from tests.llm.conftest import made_up_text
 
 
@@ -169,6 +171,27 @@ def test_quality_separates_made_up_styles(spark, odd_docs, no_docs):
     assert unlabelled.score_texts([None, "x"]).tolist() == [0.5, 0.5]
 
 
+def test_quality_learns_from_long_texts_alone(spark):
+    rng = random.Random(8)
+    # Made-up styles: sentences against lists of numbers, each text longer than a training excerpt.
+    styles = {1: ["the old bridge was closed", "people walked along the river", "it rained all morning"],
+              0: ["buy 4 get 1", "price 99 click", "win 1000 now"]}
+    rows = [(k, ". ".join(rng.choice(styles[k % 2]) for _ in range(1300)), k % 2) for k in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    assert min(len(text) for _, text, _ in rows) > 14_000
+    fitted = quality.train_quality_model(docs.filter("doc_id < 60").withColumn("text", F.concat("text", "text")), docs)
+    held = fitted.score(docs.filter("doc_id >= 60")).collect()
+    assert all((r["score"] > 0.6) == bool(r["quality"]) for r in held)
+
+
+def test_excerpts_cover_a_text(spark):
+    text = "".join(chr(0x4E00 + k) for k in range(1000))
+    rows = spark.createDataFrame([(text,), (text[:80],), ("",), (None,)], "text string")
+    found = [r[0] for r in rows.select(excerpt(F.col("text"), 80)).collect()]
+    assert found[1:] == [text[:80], "", None] and len(found[0]) == 80
+    assert found[0].startswith(text[:10]) and found[0].endswith(text[-10:]) and text[424:434] in found[0]
+
+
 def test_secrets_link_weak_parts(spark, odd_docs, no_docs):
     # Invented credentials: none of them belongs to an account.
     weak, key = "aB3" * 13 + "x", "ASIAABCDEFGHIJ12"
