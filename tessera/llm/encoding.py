@@ -10,15 +10,21 @@ punctuation after it.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from dataclasses import dataclass
 from pathlib import Path
+from typing import TYPE_CHECKING
+from unicodedata import is_normalized
 
 import numpy as np
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 _PIECES = re.compile(r" (?=\S)")
-_CACHED_PIECES, _PIECES_A_TEXT = 1_000_000, 256
+_CACHED_PIECES, _PIECES_A_TEXT, _COMPARED_WORDS = 600_000, 256, 2000
 # Marks that may end a word; the brackets, bars and underscores of special strings are not among them.
 _END_MARKS = "!\"#$%&()*+,-./:;=?@"
 _workers: dict[str, "_Encoder"] = {}
@@ -49,6 +55,28 @@ class TokenizerModel:
         return _workers[key].encode(texts)
 
 
+def _plain_word_tokenizer(content: str) -> "Tokenizer | None":
+    """The model with no rules but those that a lower-case word of letters needs: it is parted from others at spaces.
+
+    Normalising and splitting rules take longer than the model itself and leave
+    such words as they are.  Whether that holds for a tokenizer is compared on
+    the first words.  None for a model whose words take their space with them.
+    """
+    from tokenizers import Tokenizer
+
+    rules = json.loads(content)
+    steps = rules.get("pre_tokenizer") or {}
+    steps = steps.get("pretokenizers", [steps])
+    if not any(step.get("behavior") == "Removed" for step in steps):
+        return None
+    rules["normalizer"], spaces = None, {"type": "Split", "pattern": {"String": " "}, "behavior": "Removed", "invert": False}
+    rules["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [spaces, *(s for s in steps if s["type"] == "ByteLevel")]}
+    found = Tokenizer.from_str(json.dumps(rules))
+    found.no_truncation()
+    found.no_padding()
+    return found
+
+
 class _Encoder:
     def __init__(self, content: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task one core
@@ -57,24 +85,35 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # Pieces in use, and those of the time before: what is met again returns, the rest goes when there is no room.
         self.ids: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+        self.plain = _plain_word_tokenizer(content)
         self.marks: dict[str, bytes] = {}
+        self.compared = False
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self.ids) > _CACHED_PIECES:
-            self.ids, self.marks = {}, {}
+            self.ids, self.earlier, self.marks = {}, self.ids, {}
         # Every piece but a text's first follows a space; the cache has such pieces without it.
         pieces = [(text or "").split(" ") for text in texts]
-        missing = set().union(*(words[1:] for words in pieces)).difference(self.ids)
+        missing = self._unknown(set().union(*(words[1:] for words in pieces)))
         if odd := {piece for piece in missing if not piece or piece[0].isspace()}:
             pieces = [_PIECES.split(text or "") if odd.intersection(words) else words for text, words in zip(texts, pieces)]
-            missing = set().union(*(words[1:] for words in pieces)).difference(self.ids)
+            missing = self._unknown(set().union(*(words[1:] for words in pieces)))
         self._learn(missing)
         first = [words[0] for words in pieces]
         begins = [x.ids for x in self.tokenizer.encode_batch_fast(first, add_special_tokens=False)]
         known = self.ids.__getitem__
         return [np.array(start, "<u4").tobytes() + b"".join(map(known, words[1:])) for start, words in zip(begins, pieces)]
 
+    def _unknown(self, pieces: set[str]) -> set[str]:
+        """The pieces whose ids are not at hand."""
+        missing = pieces.difference(self.ids)
+        again = [piece for piece in missing if piece in self.earlier]
+        self.ids.update((piece, self.earlier[piece]) for piece in again)
+        return missing.difference(again)
+
     def _learn(self, pieces: set[str]) -> None:
         """Add the ids of new pieces: of each word once, whatever marks end it."""
         marked = []
@@ -83,19 +122,28 @@ class _Encoder:
             if len(word) < len(piece) and word and word[-1].isalnum():
                 marked.append((piece, word, piece[len(word):]))
         words = pieces.difference([piece for piece, _, _ in marked]).union([word for _, word, _ in marked])
-        self._encode_pieces(list(words.difference(self.ids)))
+        words = self._unknown(words)
+        plain = [w for w in words if w.islower() and w.isalpha() and is_normalized("NFC", w)] if self.plain else []
+        if plain and not self.compared:
+            self.compared = len(plain) >= _COMPARED_WORDS
+            some = [" " + w for w in plain[:_COMPARED_WORDS]]
+            full, short = (t.encode_batch_fast(some, add_special_tokens=False) for t in (self.tokenizer, self.plain))
+            if [x.ids for x in full] != [x.ids for x in short]:
+                self.plain, plain = None, []
+        self._encode_pieces(self.plain, plain)
+        self._encode_pieces(self.tokenizer, list(words.difference(plain)))
         for marks in {marks for _, _, marks in marked}.difference(self.marks):
             alone, followed = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("a", "a" + marks))
             self.marks[marks] = np.array(followed[len(alone):], "<u4").tobytes()
         self.ids.update([(piece, self.ids[word] + self.marks[marks]) for piece, word, marks in marked])
 
-    def _encode_pieces(self, pieces: list[str]) -> None:
+    def _encode_pieces(self, tokenizer: "Tokenizer", pieces: list[str]) -> None:
         """Encode pieces many to a text, and tell their ids apart by where in the text each begins."""
         groups = [pieces[at:at + _PIECES_A_TEXT] for at in range(0, len(pieces), _PIECES_A_TEXT)]
         for at in range(0, len(groups), 64):
             some = groups[at:at + 64]
             texts = ["".join([" " + piece for piece in group]) for group in some]
-            for group, found in zip(some, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
+            for group, found in zip(some, tokenizer.encode_batch(texts, add_special_tokens=False)):
                 begins = np.cumsum([0] + [len(piece) + 1 for piece in group])
                 cuts = (4 * np.searchsorted([start for start, _ in found.offsets], begins)).tolist()
                 ids = np.array(found.ids, "<u4").tobytes()

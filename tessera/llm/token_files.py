@@ -94,7 +94,7 @@ def write_token_files(docs: DataFrame, model: TokenizerModel, path: str, end_id:
             yield _segment(shard, segment, docs_, name)
 
     (rows.mapInArrow(encode, "shard int, doc_id bigint, n_tokens bigint, frame binary")
-     .repartitionById(shards, "shard").sortWithinPartitions("shard", "doc_id", F.xxhash64("frame"))
+     .repartitionById(shards // 4, F.expr("shard div 4").cast("int")).sortWithinPartitions("shard", "doc_id", F.xxhash64("frame"))
      .mapInArrow(pack, SEGMENTS).write.parquet(f"{path}/segments"))
     return path
 
