@@ -272,6 +272,47 @@ FROM nodes n LEFT JOIN (SELECT a AS node_id, count(*) AS degree FROM links GROUP
 """
 
 
+def node_triangles(lines: DataFrame) -> DataFrame:
+    """How many pairs of each node's neighbours are linked with each other, and their share of all pairs.
+
+    Every link leads from the end with fewer neighbours to the one with more.
+    Only pairs of such onward links are tried, and nobody has more of them than
+    the square root of twice the number of links, so a hub pairs few or none of
+    its neighbours although all its triangles are counted.
+    """
+    checkpoint_root(lines.sparkSession)
+    degrees = distinct_neighbors(lines).checkpoint(eager=True)
+    ends = adjacency_edges(lines).filter("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    known = ends.join(degrees.toDF("a", "a_degree"), "a").join(degrees.toDF("b", "b_degree"), "b")
+    low, high = (f(F.struct(F.col("a_degree").alias("degree"), F.col("a").alias("id")), F.struct(F.col("b_degree").alias("degree"), F.col("b").alias("id")))
+                 for f in (F.least, F.greatest))
+    onward = known.select(low["id"].alias("low"), high["id"].alias("high")).checkpoint(eager=True)
+    found = onward_pairs(onward).join(onward.toDF("one", "other"), ["one", "other"])
+    counts = found.select(F.explode(F.array("low", "one", "other")).alias("node_id")).groupBy("node_id").agg(F.count(F.lit(1)).alias("triangles"))
+    triangles = F.coalesce("triangles", F.lit(0)).cast("bigint")
+    pairs = F.col("degree") * (F.col("degree") - 1) / 2
+    return degrees.join(counts, "node_id", "left").select(
+        "node_id", "degree", triangles.alias("triangles"), F.when(pairs > 0, triangles / pairs).otherwise(0.0).alias("clustering"))
+
+
+def onward_pairs(onward: DataFrame) -> DataFrame:
+    """``(low, one, other)``: every ordered pair of the nodes to which the links ``(low, high)`` of one node lead."""
+    return (onward.withColumnRenamed("high", "one").join(onward.withColumnRenamed("high", "other"), "low")
+            .filter("one <> other"))
+
+
+NODE_TRIANGLES_SQL = VALID_LINES_CTE + """,
+nodes AS (SELECT head AS node_id FROM lines UNION SELECT dst FROM edges),
+links AS (SELECT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+degrees AS (SELECT a AS node_id, count(*) AS degree FROM links GROUP BY a),
+triangles AS (SELECT x.a AS node_id, count(*) AS triangles
+              FROM links x JOIN links y ON x.a = y.a AND x.b < y.b JOIN links z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT node_id, coalesce(degree, 0)::BIGINT AS degree, coalesce(triangles, 0)::BIGINT AS triangles,
+       CASE WHEN degree > 1 THEN coalesce(triangles, 0) / (degree * (degree - 1) / 2) ELSE 0.0 END::DOUBLE AS clustering
+FROM nodes LEFT JOIN degrees USING (node_id) LEFT JOIN triangles USING (node_id)
+"""
+
+
 def edge_weights(lines: DataFrame) -> DataFrame:
     """Times each directed edge is listed, and whether the reverse edge also occurs."""
     weights = adjacency_edges(lines).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))

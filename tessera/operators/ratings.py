@@ -311,3 +311,33 @@ FROM (SELECT user_id, item_id, rating, rated_at,
       FROM ratings)
 WHERE rn = 1
 """
+
+
+def rating_history(ratings: DataFrame, block_days: int = 30) -> DataFrame:
+    """Every ratings row with its item's number of rows and mean rating strictly before that row's time.
+
+    Rows are summed by item and time, then by item and block of ``block_days``.
+    Sums run over an item's blocks, and within each block over its times, so
+    an item's whole history is never in one task; rows of equal time share
+    one sum that excludes them all.
+    """
+    block = F.floor(F.col("rated_at") / (86400 * block_days))
+    times = ratings.groupBy("item_id", "rated_at").agg(
+        F.count(F.lit(1)).alias("n"), F.count("rating").alias("given"), F.coalesce(F.sum("rating"), F.lit(0)).alias("total")).withColumn("block", block)
+    sums = ("n", "given", "total")
+
+    def before(df: DataFrame, keys: list[str], order: str, prefix: str) -> DataFrame:
+        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.select(*df.columns, *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(prefix + c) for c in sums))
+
+    blocks = before(times.groupBy("item_id", "block").agg(*(F.sum(c).alias(c) for c in sums)), ["item_id"], "block", "past_").drop(*sums)
+    known = before(times, ["item_id", "block"], "rated_at", "own_").join(blocks, ["item_id", "block"])
+    n, given, total = (F.col("past_" + c) + F.col("own_" + c) for c in sums)
+    history = known.select("item_id", "rated_at", n.alias("num_before"), F.try_divide(total.cast("double"), given).alias("avg_before"))
+    return ratings.join(history, ["item_id", "rated_at"]).select("user_id", "item_id", "rating", "rated_at", "num_before", "avg_before")
+
+
+RATING_HISTORY_SQL = """
+SELECT user_id, item_id, rating, rated_at, count(*) OVER w AS num_before, avg(rating::DOUBLE) OVER w AS avg_before
+FROM ratings WINDOW w AS (PARTITION BY item_id ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

@@ -113,3 +113,7 @@ def node_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of nodes that appear together far more often with each other than with the rest."""
     return communities.graph_communities(_lines(spark, data_dir))
+
+
+def node_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.node_triangles(_lines(spark, data_dir))

@@ -133,6 +133,16 @@ def recommended_items(spark: SparkSession, data_dir: str, out_dir: str | None =
     return recommendations.recommended_items(ratings, spark.read.parquet(path))
 
 
+def also_bought(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who bought this item also bought: ten other items for every item."""
+    return S.also_bought(load(spark, data_dir, "purchases"))
+
+
+def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known about an item just before each of its ratings."""
+    return R.rating_history(_ratings(spark, data_dir))
+
+
 def item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.item_rating_stats(_ratings(spark, data_dir))
 

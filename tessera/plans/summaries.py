@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import summaries as M
 from tessera.plans.tables import load
+from tessera.sources.readers import read_people
 
 
 def friends_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.friends_by_age(load(spark, data_dir, "people"))
 
 
+def friends_by_age_of(spark: SparkSession, path: str | None = None, people: DataFrame | None = None) -> DataFrame:
+    """Friends by age of profiles in a CSV file with a header line, or of a loaded table, which wins if both are given."""
+    return M.friends_by_age(read_people(spark, path, people))
+
+
 def friends_stats_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.friends_stats_by_age(load(spark, data_dir, "people"))
 

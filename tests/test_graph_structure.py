@@ -155,3 +155,18 @@ def test_visited_nodes_stay_in_their_partitions(spark):
             df.unpersist()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_triangles_against_duckdb(spark, data_root, name):
+    folder = str(data_root / name)
+    assert_same_rows(G.node_triangles(spark.read.parquet(f"{folder}/graph_lines.parquet")), duckdb_frame(G.NODE_TRIANGLES_SQL, folder))
+
+
+def test_triangles_do_not_pair_the_neighbours_of_a_hub(spark):
+    star = _lines(spark, ["0 " + " ".join(map(str, range(1, 501))), "1 2", "7 7"])
+    found = {r["node_id"]: tuple(r)[1:] for r in G.node_triangles(star).collect()}
+    assert found[0] == (500, 1, 1 / (500 * 499 / 2)) and found[1] == (2, 1, 1.0) and found[3] == (1, 0, 0.0)
+    # The hub is everybody's better-connected neighbour, so only node 1 or 2 has two onward links to pair.
+    onward = spark.createDataFrame([(k, 0) for k in range(1, 501)] + [(1, 2)], "low long, high long")
+    assert G.onward_pairs(onward).count() == 2

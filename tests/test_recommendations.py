@@ -9,6 +9,7 @@ import pytest
 
 from tessera.operators import recommendations as R
 from tessera.operators import similarity as S
+from tessera.operators.ratings import RATING_HISTORY_SQL, rating_history
 from tests.conftest import assert_same_rows, duckdb_frame
 
 SCHEMA = "user_id long, item_id long, rating int, rated_at long"
@@ -22,6 +23,22 @@ def test_against_duckdb(spark, data_root, name):
     assert_same_rows(R.recommended_items(ratings, links), duckdb_frame(R.RECOMMENDED_ITEMS_SQL, folder))
 
 
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_also_bought_against_duckdb(spark, data_root, name):
+    folder = str(data_root / name)
+    purchases = spark.read.parquet(f"{folder}/purchases.parquet")
+    expected = duckdb_frame(S.ALSO_BOUGHT_SQL, folder)
+    assert_same_rows(S.also_bought(purchases), expected)
+    assert_same_rows(S.also_bought(purchases, hot_user_rows=20), expected)
+
+
+@pytest.mark.parametrize("name,block_days", [("sf0.01", 30), ("odd", 400)])
+def test_rating_history_against_duckdb(spark, data_root, name, block_days):
+    folder = str(data_root / name)
+    ratings = spark.read.parquet(f"{folder}/ratings.parquet")
+    assert_same_rows(rating_history(ratings, block_days), duckdb_frame(RATING_HISTORY_SQL, folder))
+
+
 @pytest.mark.parametrize("part_raters", [100_000, 3])
 def test_equals_a_loop_over_users(spark, part_raters):
     rng = random.Random(part_raters)

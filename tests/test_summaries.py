@@ -57,3 +57,17 @@ def test_total_spent_is_exact(spark):
         "customer_id long, item_id long, amount_spent decimal(18,2)")
     assert [tuple(r) for r in M.total_spent(df).collect()] == [
         (3, None), (2, Decimal("5.00")), (1, Decimal("473274.18"))]
+
+
+def test_profiles_come_from_a_file_or_a_table(spark, tmp_path):
+    from tessera.plans.summaries import friends_by_age_of
+
+    people = spark.createDataFrame([(7, 30, "b"), (1, 30, "c, d"), (None, 41, None)], "friends int, age int, name string")
+    people.write.option("header", True).csv(str(tmp_path / "people"))
+    expected = [(30, 4.0), (41, None)]
+    assert [tuple(r) for r in friends_by_age_of(spark, path=str(tmp_path / "people")).collect()] == expected
+    assert [tuple(r) for r in friends_by_age_of(spark, path="/no/such/file", people=people).collect()] == expected
+    with pytest.raises(ValueError, match="either"):
+        friends_by_age_of(spark)
+    with pytest.raises(ValueError, match="friends"):
+        friends_by_age_of(spark, people=people.drop("friends"))
