@@ -73,13 +73,14 @@ def _schedule(sources: DataFrame) -> DataFrame:
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3,
                 block_words: int = BLOCK_WORDS, doc_id: str = "doc_id", text: str = "text",
                 source: str = "source") -> DataFrame:
-    """``(doc_id, size, source_size, target, taken)``: how many of each document's words the mix takes.
+    """``(doc_id, size, source_size, target, taken, slots)``: how many of each document's words the mix takes, and when.
 
     A source's documents are shuffled by hash, laid end to end and cut into
     equal blocks of about ``block_words`` words.  The schedule draws a source's
     blocks in turn and starts over when they run out; the last draw is cut so
     that the source meets its target, and no document is taken more than
-    ``max_repeats`` times.  NULL is a source of its own, texts without words
+    ``max_repeats`` times.  ``slots`` are the places in the schedule at which a
+    document's first drawn block comes up.  NULL is a source of its own, texts without words
     take nothing, and rows that share an id are one row each.  Every step is
     a function of the rows, so a re-run gives the same mix.
     """
@@ -116,36 +117,48 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repea
               .withColumn("length", short + F.when(F.col("block") < longer, 1).otherwise(0)))
     drawn = (_schedule(sources).alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
              .filter("d.draw < s.draws")
-             .select("d.source", (F.col("d.draw") % F.col("s.blocks")).alias("block"),
+             .select("d.source", "d.slot", (F.col("d.draw") % F.col("s.blocks")).alias("block"),
                      F.least(F.lit(1.0), F.col("s.draws") - F.col("d.draw")).alias("part"))
              .groupBy("source", "block").agg(F.count_if(F.col("part") >= 1).alias("whole"),
-                                             F.sum(F.when(F.col("part") < 1, F.col("part")).otherwise(0.0)).alias("part")))
+                                             F.sum(F.when(F.col("part") < 1, F.col("part")).otherwise(0.0)).alias("part"),
+                                             F.array_sort(F.collect_list("slot")).alias("slots")))  # one for each repeat
 
     def overlap(words: Column) -> Column:
         return F.greatest(F.lit(0), F.least(F.col("at") + F.col("size"), F.col("begin") + words) - F.greatest("at", "begin"))
 
     taken = (pieces.alias("p").join(drawn.alias("d"), F.col("p.source").eqNullSafe(F.col("d.source")) & (F.col("p.block") == F.col("d.block")))
              .withColumn("taken", F.col("whole") * overlap(F.col("length")) + overlap(F.floor(F.col("length") * F.col("part"))))
-             .groupBy("p.doc_id", "p.place").agg(F.sum("taken").cast("bigint").alias("taken"), F.count_distinct("p.at").alias("copies")))
+             .groupBy("p.doc_id", "p.place").agg(F.sum("taken").cast("bigint").alias("taken"), F.count_distinct("p.at").alias("copies"),
+                                                F.min_by("slots", "p.block").alias("slots")))
     return (placed.alias("p").join(taken.alias("t"), F.col("p.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("p.place") == F.col("t.place")), "left")
             .select("p.doc_id", "p.size", "p.source_size", "p.target",
-                    F.coalesce(F.floor(F.col("t.taken") / F.col("t.copies")), F.lit(0)).cast("bigint").alias("taken")))
+                    F.coalesce(F.floor(F.col("t.taken") / F.col("t.copies")), F.lit(0)).cast("bigint").alias("taken"),
+                    F.coalesce("t.slots", F.array().cast("array<bigint>")).alias("slots")))
 
 
 def mix_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """The mix as documents: a row of ``docs`` for every time it is taken whole, and one for a part of it.
 
-    ``options`` are those of :func:`mix_sources`.  A part has the document's
-    first words, joined by one space.  Rows that share an id and a text are
-    taken alike.
+    Rows come in the order of the schedule, so that every long stretch has the
+    sources in their target shares.  ``options`` are those of
+    :func:`mix_sources`.  A part has the document's first words, joined by one
+    space.  Rows that share an id and a text are taken alike.
     """
-    taken = mix_sources(docs, doc_id=doc_id, text=text, source=source, **options)
-    taken = taken.filter("taken > 0").groupBy(F.col("doc_id").alias("_id"), F.col("size").alias("_size")).agg(F.max("taken").alias("_taken"))
-    words = F.array_join(F.slice(F.regexp_extract_all(F.col(text), F.lit(WORD), F.lit(0)), F.lit(1), F.col("_part").cast("int")), " ")
-    size = F.regexp_count(F.col(text), F.lit(WORD)).cast("bigint")
-    whole, rest = F.floor(F.col("_taken") / F.col("_size")), F.col("_taken") % F.col("_size")
-    parts = F.concat(F.array_repeat(F.col("_size"), whole.cast("int")), F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>")))
-    return (docs.withColumn("_words", size).join(taken, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.col("_words") == F.col("_size")))
-            .withColumn("_part", F.explode(parts))
-            .withColumn(text, F.when(F.col("_part") < F.col("_size"), words).otherwise(F.col(text)))
-            .select(*docs.columns))
+    mixed = mix_sources(docs, doc_id=doc_id, text=text, source=source, **options).filter("taken > 0")
+    taken = keep(mixed.groupBy("doc_id", "size").agg(F.max(F.struct("taken", "slots")).alias("mix"))
+                 .select("doc_id", "size", "mix.taken", "mix.slots"), "mix-taken")
+    slots = (taken.agg(F.max(F.element_at("slots", -1))).first()[0] or 0) + 1
+    row = F.col("row")
+    size = F.regexp_count(row[text], F.lit(WORD)).cast("bigint")
+    whole, rest = F.floor(F.col("taken") / F.col("size")), F.col("taken") % F.col("size")
+    parts = F.concat(F.array_repeat("size", whole.cast("int")), F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>")))
+    first_words = F.array_join(F.slice(F.regexp_extract_all(row[text], F.lit(WORD), F.lit(0)), F.lit(1), F.col("part").cast("int")), " ")
+    # The rows travel as one column, so that their names clash with none of these.
+    drawn = (docs.select(F.struct(*docs.columns).alias("row")).withColumn("words", size)
+             .join(taken, row[doc_id].eqNullSafe(F.col("doc_id")) & (F.col("words") == F.col("size")))
+             .select("row", "size", "slots", F.posexplode(parts).alias("copy", "part"))
+             .withColumn("slot", F.coalesce(F.get("slots", F.col("copy")), F.element_at("slots", -1)))
+             .withColumn("row", row.withField(text, F.when(F.col("part") < F.col("size"), first_words).otherwise(row[text]))))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (drawn.repartitionById(tasks, F.floor(F.col("slot") * tasks / slots).cast("int"))
+            .sortWithinPartitions("slot", row[doc_id], "copy").select("row.*"))

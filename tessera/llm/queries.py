@@ -26,7 +26,8 @@ def _tokenizer(name: str) -> TokenizerModel:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken from each document when sources are mixed by weights 1, 2, 3 with at most three passes."""
-    return mixing.mix_sources(load(spark, data_dir, "documents"))
+    mixed = mixing.mix_sources(load(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", F.get("slots", F.lit(0)).alias("slot"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

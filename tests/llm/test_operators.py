@@ -56,6 +56,22 @@ def test_mix_meets_its_targets(odd_docs, no_docs):
     assert words == pytest.approx(sum(r["taken"] for r in got), rel=0.01)
 
 
+def test_mix_follows_the_schedule(spark, monkeypatch):
+    # Columns named like the operator's own must come through.
+    rows = [(k, made_up_text(k, 60), "abc"[k % 3], "x", -k) for k in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, slots string, size long")
+    mixed = [tuple(r) for r in mixing.mix_documents(docs).collect()]
+    whole = {row[0]: row for row in rows}
+    assert all(row == whole[row[0]] for row in mixed if len(row[1].split(" ")) == 60)
+    for at in range(0, len(mixed) - 200, 50):
+        words = {s: sum(len(r[1].split(" ")) for r in mixed[at:at + 200] if r[2] == s) for s in "abc"}
+        for source, share in zip("abc", (1 / 6, 2 / 6, 3 / 6)):
+            assert abs(words[source] / sum(words.values()) - share) < 0.06
+    monkeypatch.setattr(mixing, "GOLDEN", 0.7320508075688772)
+    other = [tuple(r) for r in mixing.mix_documents(docs).collect()]
+    assert sorted(other) == sorted(mixed) and other != mixed
+
+
 def test_url_rules_confirm_and_rank(spark):
     rules = spark.createDataFrame([("a.org", "/x/", "block"), ("a.org", "/x/yes", "allow"), ("org", "/", "block")], "host string, path string, verdict string")
     urls = ["http://A.org/x/yes1", "http://b.a.org/x/no?q=/x/yes", "http://ba.org/x/", "http://a.org", "a.org/x/", None, ""]
