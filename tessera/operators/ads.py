@@ -177,6 +177,44 @@ FROM runs GROUP BY campaign, run
 """
 
 
+def campaign_alerts(df: DataFrame, days: int = 28, limit: int = 3) -> DataFrame:
+    """Days on which a campaign's impressions lie more than ``limit`` deviations off its last ``days`` days.
+
+    Lines are summed by campaign and UTC day first; calendar days without lines
+    between a campaign's first and last count as 0.  A day is judged only after
+    ``days`` earlier ones.  ``spread`` is their population standard deviation.
+    The comparison is made in whole numbers, so an even history flags any change.
+    """
+    ordered = Window.partitionBy("campaign").orderBy("day")
+    daily = df.groupBy("campaign", utc_date(F.col("report_hour")).alias("first")).agg(
+        F.coalesce(F.sum("impressions"), F.lit(0)).alias("total"))
+    until_next = F.date_sub(F.lead("first").over(Window.partitionBy("campaign").orderBy("first")), 1)
+    calendar = (daily.withColumn("last", F.coalesce(until_next, F.col("first")))
+                .select("campaign", "first", "total", F.explode(F.sequence("first", "last")).alias("day"))
+                .select("campaign", "day", F.when(F.col("day") == F.col("first"), F.col("total")).otherwise(0).alias("impressions")))
+    exact = F.col("impressions").cast("decimal(18,0)")
+    before = ordered.rowsBetween(-days, -1)
+    known = calendar.select("campaign", "day", "impressions", F.count(F.lit(1)).over(before).alias("n"),
+                            F.sum(exact).over(before).alias("total"), F.sum(exact * exact).over(before).alias("squares"))
+    # Deviation and variance, times the number of days and its square.
+    off = exact * days - F.col("total")
+    variance = F.col("squares") * days - F.col("total") * F.col("total")
+    return known.filter((F.col("n") == days) & (off * off > variance * limit * limit)).select(
+        "campaign", "day", "impressions", (F.col("total").cast("double") / days).alias("expected"),
+        (F.sqrt(variance.cast("double")) / days).alias("spread"))
+
+
+CAMPAIGN_ALERTS_SQL = """
+WITH totals AS (SELECT campaign, CAST(report_hour AT TIME ZONE 'UTC' AS DATE) AS day, coalesce(sum(impressions), 0) AS impressions
+                FROM video_metrics GROUP BY ALL),
+spans AS (SELECT campaign, unnest(range(min(day), max(day) + INTERVAL 1 DAY, INTERVAL 1 DAY))::DATE AS day FROM totals GROUP BY campaign),
+calendar AS (SELECT campaign, day, coalesce(impressions, 0)::BIGINT AS impressions FROM spans LEFT JOIN totals USING (campaign, day)),
+known AS (SELECT *, count(*) OVER w AS n, avg(impressions) OVER w AS expected, stddev_pop(impressions) OVER w AS spread
+          FROM calendar WINDOW w AS (PARTITION BY campaign ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT campaign, day, impressions, expected, spread FROM known WHERE n = 28 AND abs(impressions - expected) > 3 * spread
+"""
+
+
 def campaign_rollup(df: DataFrame) -> DataFrame:
     """Impressions, clicks and spend by campaign, site and device with subtotals and a grand total.
 

@@ -47,6 +47,11 @@ def campaign_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.campaign_flights(read_video_metrics(spark, data_dir))
 
 
+def campaign_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a campaign's delivery departs sharply from its own last four weeks."""
+    return ads.campaign_alerts(read_video_metrics(spark, data_dir))
+
+
 def campaign_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.campaign_rollup(read_video_metrics(spark, data_dir))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import communities, influence
+from tessera.operators import communities, cores, influence
 from tessera.operators import graph as G
 from tessera.plans.tables import load
 from tessera.workspace import new_output_dir
@@ -117,3 +117,8 @@ def graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def node_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.node_triangles(_lines(spark, data_dir))
+
+
+def node_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep every node sits in the graph's dense core."""
+    return cores.node_cores(_lines(spark, data_dir))

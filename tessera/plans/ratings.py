@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import factors, recommendations, ratings as R, similarity as S
+from tessera.operators import audiences, factors, recommendations, ratings as R, similarity as S
 from tessera.plans import current_table
 from tessera.plans.tables import QUARANTINE, load, read_outcome, table_path, write_checked, write_table
 from tessera.sources.readers import read_catalog, read_ratings, read_table
@@ -175,6 +175,25 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_distinct_raters(_ratings(spark, data_dir))
 
 
+def load_audiences(spark: SparkSession, data_dir: str, table: str) -> None:
+    """Add the monthly audience sketches of the ratings to ``table``; loading the same input again changes no answer."""
+    load_id = current_table.input_load_id(spark, "audiences", table_path(data_dir, "ratings"))
+    current_table.write_part(audiences.monthly_audiences(_ratings(spark, data_dir)), table, load_id)
+
+
+def audiences_over(spark: SparkSession, table: str, months: int) -> DataFrame:
+    """Distinct users of each item over every run of ``months`` months, from the stored sketches alone."""
+    stored = audiences.merge_audiences(current_table.read_parts(spark, table).drop("load"))
+    return audiences.audiences_over(stored, months)
+
+
+def item_audiences(spark: SparkSession, data_dir: str, table: str | None = None, months: int = 12) -> DataFrame:
+    """How many different users each item reached in the year up to each month."""
+    table = table or new_output_dir(spark, "item_audiences")
+    load_audiences(spark, data_dir, table)
+    return audiences_over(spark, table, months)
+
+
 def approx_rating_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_rating_median(_ratings(spark, data_dir))
 

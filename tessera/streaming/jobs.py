@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.functions.text import hashtags
 from tessera.operators import ads
 from tessera.operators.ratings import item_counts
+from tessera.operators.sessions import event_sessions, merge_sessions
 from tessera.operators.text import word_occurrences
 from tessera.plans.current_table import (
     batch_load_id,
@@ -37,6 +38,7 @@ from tessera.plans.current_table import (
     current_ratings,
     latest_merge,
     latest_summary,
+    read_parts,
     sum_merge,
     sum_parts,
     write_part,
@@ -167,3 +169,16 @@ def start_latest_ratings(spark: SparkSession, landing_dir: str, schema: T.Struct
 
 def latest_ratings_table(spark: SparkSession, table: str) -> DataFrame:
     return current_ratings(spark, table)
+
+
+# User sessions --------------------------------------------------------------------------
+
+def start_user_sessions(spark: SparkSession, landing_dir: str, schema: T.StructType, table: str,
+                        checkpoint: str, files_per_batch: int = FILES_PER_BATCH, **trigger) -> StreamingQuery:
+    """Sessions of each user from streamed events; a late event extends or joins sessions when the table is read."""
+    return run_into_parts(file_stream(spark, landing_dir, schema, files_per_batch), event_sessions, table, checkpoint,
+                          merge=merge_sessions, **trigger)
+
+
+def user_sessions_table(spark: SparkSession, table: str) -> DataFrame:
+    return merge_sessions(read_parts(spark, table).drop("load"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "ratings", "titles", "video_metrics", "graph_lines", "node_names", "people",
-    "weather", "purchases", "book_lines", "posts",
+    "weather", "purchases", "book_lines", "posts", "events",
 )
 
 

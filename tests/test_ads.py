@@ -22,6 +22,7 @@ def folder(request, data_root):
     (A.engagement_rate, A.ENGAGEMENT_RATE_SQL),
     (A.campaign_daily_metrics, A.CAMPAIGN_DAILY_METRICS_SQL),
     (A.campaign_flights, A.CAMPAIGN_FLIGHTS_SQL),
+    (A.campaign_alerts, A.CAMPAIGN_ALERTS_SQL),
     (A.campaign_rollup, A.CAMPAIGN_ROLLUP_SQL),
     (A.site_share, A.SITE_SHARE_SQL),
     (A.distinct_report_lines, A.VIDEO_METRICS_DISTINCT_SQL),
@@ -101,3 +102,16 @@ def test_flights_end_where_a_day_is_missing(spark):
     assert [tuple(r) for r in found] == [
         ("a", dt.date(2024, 2, 26), dt.date(2024, 2, 26), 1, 1, None),
         ("a", dt.date(2024, 2, 28), dt.date(2024, 2, 29), 2, 12, 1.5)]
+
+
+def test_alerts_after_an_even_history_and_on_days_without_lines(spark):
+    import datetime as dt
+
+    def line(campaign, number, impressions):
+        hour = dt.datetime(2024, 1, 1, 23, tzinfo=dt.timezone.utc) + dt.timedelta(days=number)
+        return (campaign, "s", None, "video", hour, impressions, 0, 0, 0, 0, 0.0)
+
+    even = [line("a", n, 10) for n in range(30) if n != 28] + [line("b", n, 10) for n in range(27)] + [line("b", 27, 500)]
+    found = A.campaign_alerts(spark.createDataFrame(even, HAND_DDL)).collect()
+    # The day without lines stands out from 28 equal ones; the next is within its spread; "b" has too short a history.
+    assert [tuple(r) for r in found] == [("a", dt.date(2024, 1, 29), 0, 10.0, 0.0)]
