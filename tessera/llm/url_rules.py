@@ -35,15 +35,18 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame
     block before allow.  URLs that no rule fits, NULL and malformed ones among
     them, get ``DEFAULT_VERDICT`` and a NULL rule.
 
-    Each URL is expanded into its host suffixes and path folders.  Those meet
-    the rules by a short digest prefix; the whole digest and the rest of the
-    rule's path are then confirmed.
+    Each URL is expanded into its host suffixes and path folders, no deeper than
+    the deepest rule, so a very long URL costs little more than any other.
+    Those meet the rules by a short digest prefix; the whole digest and the rest
+    of the rule's path are then confirmed.
     """
+    most = rules.agg(F.max(F.size(F.split("host", r"\."))).alias("labels"), F.max(F.size(F.split("path", "/"))).alias("parts")).first()
     distinct = urls.select(F.col(url).alias("url")).distinct().select(
         "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
-    parts = F.split("path", "/")
+    shortest = F.greatest(F.lit(1), F.size(labels) - (most["labels"] or 1) + 1)
+    suffixes = F.transform(F.sequence(shortest, F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
+    parts = F.split("path", "/", most["parts"] or 1)  # what lies deeper than any rule stays in the last part
     folders = F.transform(F.sequence(F.lit(0), F.size(parts) - 1),
                           lambda k: F.when(k == 0, F.lit("")).otherwise(F.concat(F.array_join(F.slice(parts, 1, k), "/"), F.lit("/"))))
     expanded = (distinct.filter(F.col("host") != "")
