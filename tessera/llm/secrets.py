@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.store import keep
@@ -21,25 +21,28 @@ _WEAK = {KEY_ID: r"\b(?:AKIA|ASIA|AIDA|AROA)[A-Z0-9]{8,}\b", SECRET: r"(?<![A-Za
 SCOPE_CHARS = 400
 
 
-def _spans(text: Column, pattern: str, kind: str, wanted: str | None = None) -> Column:
-    """Start, rank of the kind and end of each match, in code points; ``wanted`` filters on the match ``m``."""
+def _marks(text: Column, pattern: str, kind: str, least: int = 0) -> Column:
+    """For each match, in order: how many code points lie before it since the last one, and how many it has.
+
+    ``reported`` is whether its first group has at least ``least`` characters.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     # Split with the same pattern, the text between matches gives their places in one pass.
     gaps = F.split(text, pattern, -1)
-    empty = F.array().cast("array<struct<start:int,size:int,m:string>>")
+    pairs = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("m"))
+    marks = F.transform(pairs, lambda p, i: F.struct(
+        F.lit(KINDS.index(kind)).alias("rank"), i.alias("at"), F.length(p["gap"]).alias("gap"), F.length(p["m"]).alias("size"),
+        (F.length(F.regexp_extract(p["m"], pattern, 1)) >= least if least else F.lit(True)).alias("reported")))
+    return F.when(F.size(found) > 0, marks).otherwise(F.array().cast("array<struct<rank:int,at:int,gap:int,size:int,reported:boolean>>"))
 
-    def place(done: Column, pair: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        start = F.coalesce(last["start"] + last["size"], F.lit(0)) + F.length(pair["gap"])
-        return F.concat(done, F.array(F.struct(start.alias("start"), F.length(pair["m"]).alias("size"), pair["m"].alias("m"))))
 
-    pairs = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("m"))
-    placed = F.aggregate(pairs, empty, place)
-    if wanted:
-        placed = F.filter(placed, lambda s: F.length(F.regexp_extract(s["m"], pattern, 1)) >= int(wanted))
-    spans = F.transform(placed, lambda s: F.struct(
-        s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), (s["start"] + s["size"]).alias("end")))
-    return F.when(F.size(found) > 0, spans).otherwise(F.array().cast("array<struct<start:int,rank:int,end:int>>"))
+def _placed(marks: DataFrame) -> DataFrame:
+    """``(doc_id, version, s)``: each reported match as a span, its place being the sum of what lies before it."""
+    until = (Window.partitionBy("doc_id", "version", "rank").orderBy("at")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    end = F.sum(F.col("gap") + F.col("size")).over(until).cast("int")
+    return (marks.select("doc_id", "version", F.inline("marks")).distinct().withColumn("end", end).filter("reported")
+            .select("doc_id", "version", F.struct((F.col("end") - F.col("size")).alias("start"), "rank", "end").alias("s")))
 
 
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -53,19 +56,19 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     rows that repeat an id are told apart by their text.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    weak = F.concat(*[_spans(F.col("text"), pattern, kind) for kind, pattern in _WEAK.items()])
-    base = F.concat(_spans(F.col("text"), _ASSIGNMENT, ASSIGN, "12"), _spans(F.col("text"), _ACCESS_KEY, ACCESS),
-                    _spans(F.col("text"), _HEX_RUN, HEX))
+    marks = F.concat(_marks(F.col("text"), _ASSIGNMENT, ASSIGN, 12), _marks(F.col("text"), _ACCESS_KEY, ACCESS),
+                     _marks(F.col("text"), _HEX_RUN, HEX), *(_marks(F.col("text"), pattern, kind) for kind, pattern in _WEAK.items()))
     found = keep(docs.select(F.col(doc_id).alias("doc_id"), content.alias("text"))
-                 .select("doc_id", F.xxhash64("text").alias("version"), F.array_sort(base).alias("base"), weak.alias("weak")), "secret-parts")
-    linked = _linked(found)
-    spans = F.array_sort(F.concat("f.base", F.coalesce("l.linked", F.array().cast("array<struct<start:int,rank:int,end:int>>"))))
-    return (found.alias("f").join(linked.alias("l"), F.col("f.doc_id").eqNullSafe(F.col("l.doc_id"))
-                                  & (F.col("f.version") == F.col("l.version")), "left")
-            .select("f.doc_id", spans.alias("spans")))
+                 .select("doc_id", F.xxhash64("text").alias("version"), marks.alias("marks")), "secret-marks")
+    parts = keep(_placed(found), "secret-parts")
+    reported = (parts.filter(F.col("s.rank") < KINDS.index(KEY_ID)).unionByName(_linked(parts))
+                .groupBy("doc_id", "version").agg(F.array_sort(F.collect_list("s")).alias("spans")))
+    return (found.alias("f").join(reported.alias("r"), F.col("f.doc_id").eqNullSafe(F.col("r.doc_id"))
+                                  & (F.col("f.version") == F.col("r.version")), "left")
+            .select("f.doc_id", F.coalesce("r.spans", F.array().cast("array<struct<start:int,rank:int,end:int>>")).alias("spans")))
 
 
-def _linked(found: DataFrame) -> DataFrame:
+def _linked(places: DataFrame) -> DataFrame:
     """Weak spans near a part of another kind, by an interval join on cells one scope wide.
 
     Each cell holds only the first and last place of a part, so the join has
@@ -73,9 +76,7 @@ def _linked(found: DataFrame) -> DataFrame:
     """
     role = (F.when(F.col("s.rank").isin(KINDS.index(ACCESS), KINDS.index(KEY_ID)), "identifier")
             .when(F.col("s.rank") == KINDS.index(ENDPOINT), "address").otherwise("secret"))
-    parts = (found.filter(F.size("weak") > 0).distinct()
-             .select("doc_id", "version", F.explode(F.concat("base", "weak")).alias("s"))
-             .select("doc_id", "version", "s", role.alias("role"), F.floor(F.col("s.start") / SCOPE_CHARS).alias("cell")))
+    parts = places.select("*", role.alias("role"), F.floor(F.col("s.start") / SCOPE_CHARS).alias("cell"))
     cells = parts.groupBy("doc_id", "version", "cell", "role").agg(F.min("s.start").alias("low"), F.max("s.start").alias("high"))
     candidates = parts.filter(F.col("s.rank") >= KINDS.index(KEY_ID)).withColumn(
         "near", F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)))
@@ -83,8 +84,7 @@ def _linked(found: DataFrame) -> DataFrame:
     close = (F.col("b.low") <= F.col("a.s.start") + SCOPE_CHARS) & (F.col("b.high") >= F.col("a.s.start") - SCOPE_CHARS)
     return (a.join(b, F.col("a.doc_id").eqNullSafe(F.col("b.doc_id")) & (F.col("a.version") == F.col("b.version"))
                    & (F.col("a.near") == F.col("b.cell")) & (F.col("a.role") != F.col("b.role")) & close)
-            .select("a.doc_id", "a.version", "a.s").distinct()
-            .groupBy("doc_id", "version").agg(F.collect_list("s").alias("linked")))
+            .select("a.doc_id", "a.version", "a.s").distinct())
 
 
 def listed(spans: Column) -> Column:

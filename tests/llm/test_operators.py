@@ -208,6 +208,25 @@ def test_excerpts_cover_a_text(spark):
     assert found[0].startswith(text[:10]) and found[0].endswith(text[-10:]) and text[424:434] in found[0]
 
 
+def test_url_rules_of_very_long_urls(spark):
+    rules = spark.createDataFrame([("a.org", "/s/s/", "block"), ("org", "/", "allow")], "host string, path string, verdict string")
+    long_path, long_host = "http://a.org/" + "s/" * 100_000, "http://" + "a." * 100_000 + "org/s/s/"
+    judged = url_rules.judge_urls(spark.createDataFrame([(long_path,), (long_host,), (long_path,)], "url string"), rules)
+    assert sorted(tuple(r) for r in judged.select(F.length("url"), "rule").collect()) == [(200_013, "a.org/s/s/"), (200_015, "a.org/s/s/")]
+    none = url_rules.judge_urls(spark.createDataFrame([("http://a.org/x",)], "url string"), rules.limit(0))
+    assert [(r["rule"], r["verdict"]) for r in none.collect()] == [(None, "allow")]
+
+
+def test_secrets_of_a_text_with_very_many(spark):
+    # Made-up hexadecimal runs and short assignments, which are matched but not reported.
+    text = "é 0123456789abcdef token=x " * 100_000
+    rows = [(1, text), (1, text), (1, "0123456789abcdef"), (None, "0123456789abcdef")]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(27 * i + 2, secrets.KINDS.index(secrets.HEX), 27 * i + 18) for i in range(100_000)]
+    spans = sorted(([tuple(s) for s in r["spans"]] for r in found), key=len)
+    assert spans == [[(0, 2, 16)], [(0, 2, 16)], expected, expected]
+
+
 def test_secrets_link_weak_parts(spark, odd_docs, no_docs):
     # Invented credentials: none of them belongs to an account.
     weak, key = "aB3" * 13 + "x", "ASIAABCDEFGHIJ12"
