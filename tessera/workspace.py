@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -61,15 +63,33 @@ def persist_partitioned(df: DataFrame) -> DataFrame:
     DataFrame repartitioned by a join key is joined on that key without moving
     it again: in an iterative search only the small side is shuffled per round.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get(_KEEP_CACHED_PARTITIONING, None)
-    spark.conf.set(_KEEP_CACHED_PARTITIONING, "false")
-    try:
+    with _setting(df.sparkSession, _KEEP_CACHED_PARTITIONING, "false"):
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         df.count()
+    return df
+
+
+def checkpoint_partitioned(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` so that later joins and aggregations know its hash partitioning.
+
+    Adaptive execution hides the partitioning of what it checkpoints, so it is
+    off for this one job.  Meant for the state of an iterative job, kept in the
+    partitions of its key while only changes travel to it.
+    """
+    with _setting(df.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        # Settings count when a plan is made; selecting anew makes a fresh one.
+        return df.select("*").checkpoint(eager=True)
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """``name`` set to ``value`` inside the block, then as before."""
+    previous = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
     finally:
         if previous is None:
-            spark.conf.unset(_KEEP_CACHED_PARTITIONING)
+            spark.conf.unset(name)
         else:
-            spark.conf.set(_KEEP_CACHED_PARTITIONING, previous)
-    return df
+            spark.conf.set(name, previous)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators.cores import node_cores
+from tessera.workspace import checkpoint_partitioned
 
 
 def _peeled(lines):
@@ -46,3 +48,10 @@ def test_cores_of_a_long_chain_and_of_nothing(spark):
     found = {r.node_id: r.core for r in node_cores(spark.createDataFrame([(v,) for v in chain], "value string")).collect()}
     assert found == {**{i: 1 for i in range(13)}, **{i: 3 for i in range(20, 24)}}
     assert node_cores(spark.createDataFrame([], "value string")).count() == 0
+
+
+def test_kept_state_is_joined_where_it_lies(spark):
+    state = checkpoint_partitioned(spark.range(100).withColumn("n", F.col("id") % 7).repartition("id"))
+    changes = checkpoint_partitioned(spark.range(50).repartition("id"))
+    plan = state.hint("merge").join(changes, "id", "left")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
