@@ -46,6 +46,30 @@ def test_fingerprints_find_what_changed(spark, odd_docs, no_docs):
         assert len(got) == count and all(r["alike"] == 1 for r in got)
 
 
+def test_stored_fingerprints_can_be_subtracted(spark):
+    words = [f"w{k}" for k in range(400)]
+    rows = [(1, ". ".join(words), ". ".join(["new", *words[3:]])), (2, "a. b", "a. b"), (3, ". ".join(words), "x"), (4, None, "a")]
+    texts = spark.createDataFrame(rows, "doc_id long, old string, new string")
+    stored = fingerprints.fingerprint_texts(texts, {"a": "old", "b": "new"}, {}, ["doc_id"], cells=8)
+    found = by_id(fingerprints.fingerprint_differences(stored, "a", "b", ["doc_id"]))
+    exact = by_id(fingerprints.passage_differences(texts, "old", "new", ["doc_id"]))
+    for k, sizes in ((1, (3, 1)), (2, (0, 0)), (4, (0, 1))):
+        assert (len(found[k]["removed"]), len(found[k]["added"])) == sizes
+        assert all(found[k][side] == sorted(exact[k][side]) for side in ("removed", "added"))
+    assert found[3]["removed"] is None and found[3]["added"] is None  # 401 differences are too many for 24 cells
+    other = fingerprints.fingerprint_texts(texts, {"c": "new"}, {}, ["doc_id"]).join(stored, "doc_id")
+    odd = other.withColumn("a", F.when(F.col("doc_id") > 1, F.col("a")))
+    assert all(r["removed"] is None for r in fingerprints.fingerprint_differences(odd, "a", "c", ["doc_id"]).collect())
+
+
+def test_texts_without_punctuation_that_keep_half_are_alike(spark):
+    text, other = made_up_text(1, 2000), made_up_text(2, 2000)
+    pairs = [(1, text, text[:len(text) // 2] + other[:len(text) // 2]), (2, text, other), (3, text, "x" + text)]
+    rows = spark.createDataFrame(pairs, "doc_id long, old string, new string")
+    got = by_id(fingerprints.fingerprint_texts(rows, {}, {"alike": ("old", "new")}, ["doc_id"]))
+    assert 0.2 < got[1]["alike"] < 0.5 and got[2]["alike"] < 0.05 and got[3]["alike"] > 0.95
+
+
 def test_mix_meets_its_targets(odd_docs, no_docs):
     got = mixing.mix_sources(odd_docs).collect()
     assert len(got) == 11 and all(0 <= r["taken"] <= 3 * r["size"] for r in got)
