@@ -12,8 +12,9 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.operators import audiences, factors, recommendations, ratings as R, similarity as S
+from tessera.operators import audiences, backtest, factors, recommendations, ratings as R, similarity as S
 from tessera.plans import current_table
 from tessera.plans.tables import QUARANTINE, load, read_outcome, table_path, write_checked, write_table
 from tessera.sources.readers import read_catalog, read_ratings, read_table
@@ -127,12 +128,27 @@ def similar_items_all(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def recommended_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ten unrated items for every user; the item links they come from are written to ``out_dir`` first."""
-    ratings = _ratings(spark, data_dir)
+    return _recommended(_ratings(spark, data_dir), out_dir)
+
+
+def _recommended(ratings: DataFrame, out_dir: str | None = None) -> DataFrame:
+    spark = ratings.sparkSession
     links = recommendations.similar_links(S.item_similarity(S.ratings_of_supported_items(ratings)))
     path = write_table(links, out_dir or new_output_dir(spark, "item_links"))
     return recommendations.recommended_items(ratings, spark.read.parquet(path))
 
 
+def recommendation_backtest(spark: SparkSession, data_dir: str, cutoff: int = 1704067200) -> DataFrame:
+    """How often users later rated what was recommended from the ratings before ``cutoff`` (epoch seconds).
+
+    ``similar`` are the recommended items, ``popular`` the most-rated ones that a user had not rated.
+    """
+    ratings = _ratings(spark, data_dir)
+    known, later = ratings.filter(F.col("rated_at") < cutoff), ratings.filter(F.col("rated_at") >= cutoff)
+    similar = spark.read.parquet(write_table(_recommended(known), new_output_dir(spark, "backtest")))
+    return backtest.recommendation_hits({"similar": similar, "popular": backtest.popular_unrated_items(known)}, later, counted="similar")
+
+
 def also_bought(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who bought this item also bought: ten other items for every item."""
     return S.also_bought(load(spark, data_dir, "purchases"))
