@@ -63,3 +63,11 @@ def test_equals_a_loop_over_users(spark, part_raters):
     found = R.recommended_items(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(sorted(links), "item_id long, other_id long"),
                                 part_raters=part_raters)
     assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_products_of_ratings_and_links_are_not_shuffled(spark):
+    ratings = spark.createDataFrame([(u, i, 5, 1) for u in range(9) for i in range(u, u + 4)], SCHEMA)
+    links = spark.createDataFrame([(i, i + 1) for i in range(12)], "item_id long, other_id long")
+    plan = R.recommended_items(ratings, links, part_raters=3)._jdf.queryExecution().optimizedPlan().toString()
+    above = plan.partition("CoGroups")[0]
+    assert "CoGroups" in plan and "Aggregate" not in above and "Join" not in above
