@@ -49,6 +49,20 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/tessera-output/{job}/{uuid.uuid4().hex}"
 
 
+ROWS_PER_TASK = 500_000
+
+
+def spread(df: DataFrame, *keys: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df`` with equal ``keys`` together, in partitions of about ``rows_per_task`` rows; small tables stay as they are.
+
+    Spark sizes tasks by compressed bytes, and well-compressed rows grow many
+    times over once they are grouped.  A grouping by ``keys``, or by more columns,
+    needs no other shuffle and keeps the same memory in a task however large the table is.
+    """
+    tasks = -(-df.count() // rows_per_task)
+    return df.repartition(tasks, *keys) if tasks > 4 else df
+
+
 _KEEP_CACHED_PARTITIONING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
