@@ -91,3 +91,10 @@ def test_partition_keeping_cache_is_not_shuffled_again(spark, tables):
     assert "hashpartitioning(node_id" in kept
     assert "Exchange hashpartitioning(src" not in kept
     assert "Exchange hashpartitioning(src" in plain
+
+
+def test_tasks_of_pairs_follow_their_number(tables, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 10_000, raising=False)
+    n = [row["count"] for row in tables["ratings"].groupBy("user_id").count().collect()]
+    tasks = int(sum(x * x / 2 for x in n) // 10_000) + 1
+    assert f", {tasks}), REPARTITION_BY_NUM" in _plan(similarity.item_similarity(tables["ratings"]))
