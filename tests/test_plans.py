@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
+from tessera import workspace
 from tessera.operators import ads, graph, ratings, similarity, summaries, text
 
 
@@ -98,3 +101,9 @@ def test_tasks_of_pairs_follow_their_number(tables, monkeypatch):
     n = [row["count"] for row in tables["ratings"].groupBy("user_id").count().collect()]
     tasks = int(sum(x * x / 2 for x in n) // 10_000) + 1
     assert f", {tasks}), REPARTITION_BY_NUM" in _plan(similarity.item_similarity(tables["ratings"]))
+
+
+def test_anchor_raters_are_grouped_in_tasks_of_bounded_rows(tables, monkeypatch):
+    monkeypatch.setattr(similarity, "spread", partial(workspace.spread, rows_per_task=1000))
+    tasks = -(-tables["ratings"].count() // 1000)
+    assert f", {tasks}), REPARTITION_BY_NUM" in _plan(similarity.anchor_similarity(tables["ratings"], 1))
