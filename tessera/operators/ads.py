@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import safe_ratio, utc_date, utc_hour
+from tessera.workspace import spread
 
 METRICS = ("impressions", "clicks", "video_views", "video_completes", "engagements",
            "actualized_spend")
@@ -309,7 +310,7 @@ def distinct_report_lines(df: DataFrame) -> DataFrame:
     repeats collapse while lines differing in any value stay apart.
     """
     cols = [*DIMENSIONS, *METRICS]
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).select(*cols, "copies")
+    return spread(df.select(*cols), *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).select(*cols, "copies")
 
 
 VIDEO_METRICS_DISTINCT_SQL = """
@@ -321,7 +322,9 @@ FROM video_metrics GROUP BY ALL
 
 def campaign_hourly(df: DataFrame) -> DataFrame:
     """Impressions, clicks and spend per campaign, site and UTC hour of ``report_hour``."""
-    return df.groupBy("campaign", "site", utc_hour(F.col("report_hour")).alias("hour")).agg(
+    keys = ["campaign", "site", "hour"]
+    lines = df.select("campaign", "site", utc_hour(F.col("report_hour")).alias("hour"), "impressions", "clicks", "actualized_spend")
+    return spread(lines, *keys).groupBy(*keys).agg(
         F.sum("impressions").alias("impressions"),
         F.sum("clicks").alias("clicks"),
         F.sum(F.col("actualized_spend").cast("double")).alias("spend"),

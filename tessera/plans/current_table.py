@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.ratings import latest_version_struct
+from tessera.workspace import spread
 
 # Load ids start with a letter, so partition discovery always reads them as strings.
 _LOAD_ID = re.compile(r"^[A-Za-z][A-Za-z0-9_.-]*$")
@@ -147,7 +148,7 @@ def compact(spark: SparkSession, table: str, merge, stream: str = "") -> str | N
 
 def sum_merge(keys: list[str], values: list[str]):
     """A ``merge`` for :func:`compact` that sums ``values`` per ``keys``."""
-    return lambda df: df.groupBy(*keys).agg(*(F.sum(v).alias(v) for v in values))
+    return lambda df: spread(df, *keys).groupBy(*keys).agg(*(F.sum(v).alias(v) for v in values))
 
 
 def latest_merge(df: DataFrame) -> DataFrame:

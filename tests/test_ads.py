@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import ads as A
 from tessera.sources import read_video_metrics
+from tessera.workspace import spread
 from tests.conftest import assert_same_rows, duckdb_frame
 
 
@@ -115,3 +118,13 @@ def test_alerts_after_an_even_history_and_on_days_without_lines(spark):
     found = A.campaign_alerts(spark.createDataFrame(even, HAND_DDL)).collect()
     # The day without lines stands out from 28 equal ones; the next is within its spread; "b" has too short a history.
     assert [tuple(r) for r in found] == [("a", dt.date(2024, 1, 29), 0, 10.0, 0.0)]
+
+
+@pytest.mark.parametrize("op,sql", [(A.distinct_report_lines, A.VIDEO_METRICS_DISTINCT_SQL), (A.campaign_hourly, A.CAMPAIGN_HOURLY_SQL)])
+def test_lines_are_grouped_in_tasks_of_bounded_rows(spark, sf_dir, monkeypatch, op, sql):
+    monkeypatch.setattr(A, "spread", partial(spread, rows_per_task=2000))
+    lines = read_video_metrics(spark, f"{sf_dir}/video_metrics.parquet")
+    grouped = op(lines)
+    plan = grouped._jdf.queryExecution().executedPlan().toString()
+    assert f", {-(-lines.count() // 2000)}), REPARTITION_BY_NUM" in plan and plan.count("Exchange") == 1
+    assert_same_rows(grouped, duckdb_frame(sql, sf_dir))
