@@ -122,7 +122,7 @@ def item_similarity_lookup(spark: SparkSession, data_dir: str, out_dir: str | No
 def similar_items_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The batch recommendation table, written keyed (range-partitioned and sorted) by ``item_id``."""
     out_dir = out_dir or new_output_dir(spark, "similar_items_all")
-    result = S.similar_items_all(S.item_similarity(S.ratings_of_supported_items(_ratings(spark, data_dir))))
+    result = S.similar_items_all(S.item_similarity(S.ratings_of_supported_items(_ratings(spark, data_dir)), min_pairs=S.MIN_PAIRS))
     return spark.read.parquet(write_table(result, out_dir, sort_by=["item_id", "rank"]))
 
 

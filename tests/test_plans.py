@@ -8,6 +8,7 @@ import pytest
 
 from tessera import workspace
 from tessera.operators import ads, graph, ratings, similarity, summaries, text
+from tessera.plans import ratings as rating_jobs
 
 
 def _plan(df) -> str:
@@ -103,6 +104,13 @@ def test_tasks_of_pairs_follow_their_number(tables, monkeypatch):
     assert f", {tasks}), REPARTITION_BY_NUM" in _plan(similarity.item_similarity(tables["ratings"]))
 
 
+def test_similar_items_are_made_from_supported_pairs_only(spark, sf_dir, monkeypatch):
+    asked, similarity_of = [], similarity.item_similarity
+    monkeypatch.setattr(similarity, "item_similarity", lambda *args, **options: asked.append(options) or similarity_of(*args, **options))
+    rating_jobs.similar_items_all(spark, sf_dir)
+    assert asked == [{"min_pairs": similarity.MIN_PAIRS}]
+
+
 def test_anchor_raters_are_grouped_in_tasks_of_bounded_rows(tables, monkeypatch):
     monkeypatch.setattr(similarity, "spread", partial(workspace.spread, rows_per_task=1000))
     tasks = -(-tables["ratings"].count() // 1000)
