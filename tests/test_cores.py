@@ -7,8 +7,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import cores
 from tessera.operators.cores import node_cores
-from tessera.workspace import checkpoint_partitioned
+from tessera.workspace import checkpoint_partitioned, shuffles_in
 
 
 def _peeled(lines):
@@ -50,6 +51,15 @@ def test_cores_of_a_long_chain_and_of_nothing(spark):
     assert node_cores(spark.createDataFrame([], "value string")).count() == 0
 
 
+def test_tasks_of_a_round_follow_the_links(spark, monkeypatch):
+    lines = spark.createDataFrame([(f"{i} {i + 1} {i + 2}",) for i in range(20)], "value string")
+    few = spark.sparkContext.defaultParallelism
+    with shuffles_in(spark, 3 * few):
+        assert node_cores(lines).rdd.getNumPartitions() == few
+        monkeypatch.setattr(cores, "LINKS_PER_TASK", 4)
+        assert node_cores(lines).rdd.getNumPartitions() == 20  # 39 links, told from both ends
+
+
 def test_kept_state_is_joined_where_it_lies(spark):
     state = checkpoint_partitioned(spark.range(100).withColumn("n", F.col("id") % 7).repartition("id"))
     changes = checkpoint_partitioned(spark.range(50).repartition("id"))
