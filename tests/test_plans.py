@@ -104,6 +104,16 @@ def test_tasks_of_pairs_follow_their_number(tables, monkeypatch):
     assert f", {tasks}), REPARTITION_BY_NUM" in _plan(similarity.item_similarity(tables["ratings"]))
 
 
+def test_sums_of_all_pairs_are_gathered_in_tasks_of_bounded_size(spark, sf_dir, monkeypatch):
+    seen, write = [], rating_jobs.write_table
+    monkeypatch.setattr(similarity, "SUMS_PER_TASK", 10_000, raising=False)
+    monkeypatch.setattr(rating_jobs, "write_table", lambda *args, **options: seen.append(
+        int(spark.conf.get("spark.sql.shuffle.partitions"))) or write(*args, **options))
+    n = [row["count"] for row in rating_jobs._ratings(spark, sf_dir).groupBy("user_id").count().collect()]
+    rating_jobs.item_similarity(spark, sf_dir)
+    assert seen == [int(sum(x * x / 2 for x in n) // 10_000) + 1] * 2
+
+
 def test_similar_items_are_made_from_supported_pairs_only(spark, sf_dir, monkeypatch):
     asked, similarity_of = [], similarity.item_similarity
     monkeypatch.setattr(similarity, "item_similarity", lambda *args, **options: asked.append(options) or similarity_of(*args, **options))
