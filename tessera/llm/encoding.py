@@ -1,4 +1,4 @@
-"""Encoding texts with a ``tokenizers`` model, each distinct word once per worker.
+"""Encoding texts with a ``tokenizers`` model, each distinct word once per worker and stage.
 
 The supported models (byte-level BPE and BPE with word ends) begin a new
 piece at every space that a visible character follows, so a text's ids are
@@ -20,6 +20,8 @@ from unicodedata import is_normalized
 
 import numpy as np
 
+from tessera.llm.words import stage_cache
+
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
@@ -27,7 +29,6 @@ _PIECES = re.compile(r" (?=\S)")
 _CACHED_PIECES, _PIECES_A_TEXT, _COMPARED_WORDS = 600_000, 256, 2000
 # Marks that may end a word; the brackets, bars and underscores of special strings are not among them.
 _END_MARKS = "!\"#$%&()*+,-./:;=?@"
-_workers: dict[str, "_Encoder"] = {}
 
 
 @dataclass(frozen=True)
@@ -50,9 +51,10 @@ class TokenizerModel:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; NULL is an empty text."""
         key = hashlib.md5(self.content.encode()).hexdigest()
-        if key not in _workers:
-            _workers[key] = _Encoder(self.content)
-        return _workers[key].encode(texts)
+        encoders = stage_cache()
+        if key not in encoders:
+            encoders[key] = _Encoder(self.content)
+        return encoders[key].encode(texts)
 
 
 def _plain_word_tokenizer(content: str) -> "Tokenizer | None":

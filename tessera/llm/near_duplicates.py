@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.store import keep
-from tessera.llm.words import mix, slices, split_words, window_hashes
+from tessera.llm.words import free_memory, mix, slices, split_words, window_hashes
 from tessera.operators.graph import link_components
 
 SHINGLE_WORDS, PERCENT = 5, 80
@@ -188,9 +188,12 @@ def _within_reach(percent: int):
             if start or (waiting and len(group) and waiting[-1].column("group")[0].as_py() != group[0]):
                 yield from pairs(pa.Table.from_batches([*waiting, batch.slice(0, start)]))
                 waiting = []
+                free_memory()
             waiting.append(batch.slice(start))
         if waiting:
             yield from pairs(pa.Table.from_batches(waiting))
+            waiting = []
+        free_memory()
     return run
 
 

@@ -7,11 +7,13 @@ only to bound a task's memory.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 
 SLICE_BYTES = 4 << 20
 
@@ -75,7 +77,7 @@ def _power_tables(n: int) -> list[np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse modulo 2^64."""
     if len(_powers[0]) < n:
         for k, base in enumerate((_BASE, _BASE_INVERSE)):
-            step = np.full(max(n, SLICE_BYTES // 2), base, np.uint64)
+            step = np.full(max(n, SLICE_BYTES // 4 + 1), base, np.uint64)
             step[0] = 1
             _powers[k] = np.multiply.accumulate(step)
     return _powers
@@ -130,9 +132,34 @@ def window_hashes(hashes: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
     return mix(total)
 
 
+_kept: dict[int | None, dict] = {}
+
+
+def stage_cache() -> dict:
+    """What this worker keeps from one task to the next of the same stage.
+
+    Spark uses a worker for the tasks of many jobs, so another stage's cache is
+    dropped: it would only take memory from the tasks that follow.
+    """
+    task = TaskContext.get()
+    stage = task.stageId() if task else None
+    if stage not in _kept:
+        _kept.clear()
+        _kept[stage] = {}
+    return _kept[stage]
+
+
+def free_memory() -> None:
+    """Give what Arrow and numpy no longer use back to the system, which a waiting worker would otherwise keep."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc only
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
            size: int = SLICE_BYTES, rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each slice holds at most ``size`` text bytes and ``rows`` rows, or one longer document."""
+    stage_cache()  # an earlier stage's goes before this one needs memory
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -143,3 +170,5 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
             to = min(at + rows, max(at + 1, int(np.searchsorted(total, total[at] + size, "right")) - 1))
             yield batch.slice(at, to - at)
             at = to
+        del batch, column, total
+        free_memory()

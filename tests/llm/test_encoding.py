@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import gc
 import os
+import weakref
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tessera.llm import words
 from tessera.llm.encoding import TokenizerModel
 
 # Made-up texts: words before marks, special strings, blanks and characters of other scripts.
@@ -28,3 +33,23 @@ def test_ids_equal_the_librarys(name):
     model = TokenizerModel.from_file(path)
     for _ in range(2):  # the second time from the worker's cache
         assert [np.frombuffer(ids, "<u4").tolist() for ids in model.encode(TEXTS)] == expected
+
+
+def test_words_are_kept_within_a_stage_and_dropped_in_the_next(monkeypatch):
+    from tessera.llm import encoding
+
+    made, encoder = [], encoding._Encoder
+    monkeypatch.setattr(encoding, "_Encoder", lambda content: made.append(weakref.ref(new := encoder(content))) or new)
+    stage = SimpleNamespace(stageId=lambda: number)
+    monkeypatch.setattr(words, "TaskContext", SimpleNamespace(get=lambda: stage))
+    model = TokenizerModel.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    batch = pa.record_batch({"text": ["some words", "more words"]})
+    number = 1
+    for _ in range(2):  # two tasks
+        for part in words.slices(iter([batch])):
+            model.encode(part.column("text").to_pylist())
+    assert len(made) == 1 and made[0]() is not None
+    number = 2
+    list(words.slices(iter([batch])))
+    gc.collect()
+    assert made[0]() is None
